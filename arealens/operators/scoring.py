@@ -133,15 +133,15 @@ def dimension_scores(features: DataFrame) -> DataFrame:
     aggs = []
     for _, fig, fill, _hib in _DIMENSION_SPECS:
         if fill == "median":
-            aggs.append(F.median(fig).alias(f"_med_{fig}"))
+            aggs.append((f"_med_{fig}", F.median(fig)))
             filled = F.col(fig)  # a median fill cannot move the minimum or maximum
         elif fill is None:
             filled = F.col(fig)
         else:
             filled = F.coalesce(F.col(fig), F.lit(fill))
-        aggs += [F.min(filled).alias(f"_lo_{fig}"), F.max(filled).alias(f"_hi_{fig}")]
-    stats = with_noise.agg(*aggs)
-    joined = with_noise.crossJoin(F.broadcast(stats))
+        aggs += [(f"_lo_{fig}", F.min(filled)), (f"_hi_{fig}", F.max(filled))]
+    everyone = Window.partitionBy()
+    joined = with_noise.select("*", *[agg.over(everyone).alias(name) for name, agg in aggs])
     cols = {}
     for score, fig, fill, hib in _DIMENSION_SPECS:
         if fill == "median":
