@@ -27,14 +27,14 @@ def local_session(cores: int | str = "*", app_name: str = "arealens") -> SparkSe
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the caller (a test, a launcher) must have set it.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder); whoever starts
+    the session must have set it to a folder every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

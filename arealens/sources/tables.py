@@ -34,3 +34,12 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly the landed table's file or folder.
+
+    A streaming file source must be given a folder or a glob, never a single file path;
+    this glob lets a table landed as one file be read as a stream too.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
