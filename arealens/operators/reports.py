@@ -193,3 +193,64 @@ l AS (SELECT area_code, u.metric, u.value FROM c,
 SELECT metric, area_code, value, coalesce(value = max(value) OVER (PARTITION BY metric), false) AS is_best
 FROM l
 """
+
+
+def _nested(df: DataFrame, key: str, name: str, order: list[str], fields: list[str]) -> DataFrame:
+    """One row per key with the key's rows as a sorted array of structs.
+
+    Sorting is by the leading fields of each struct, so the order columns come first.
+    """
+    cols = [*order, *[f for f in fields if f not in order]]
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("area_code"))
+        .agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
+    )
+
+
+def area_profiles(
+    areas: DataFrame,
+    scores: DataFrame,
+    recent: DataFrame,
+    categories: DataFrame,
+    trend: DataFrame,
+    schools: DataFrame,
+    digest: DataFrame,
+    nearest: DataFrame,
+    yearly: DataFrame,
+    by_type: DataFrame,
+    noise_rows: DataFrame,
+) -> DataFrame:
+    """One nested row per listed area with everything its detail page shows.
+
+    Each table is first reduced to one row per area (a sorted array of its rows), and only
+    then joined to the areas, so no join multiplies rows. Every array is bounded by what a
+    page lists: the stored recent sales, the categories and months, the district's schools,
+    the amenity digest, five stations, the years and the property types.
+    """
+    parts = [
+        _nested(recent, "postcode_district", "recent_sales", ["position"],
+                ["date", "price", "postcode", "property_type", "paon", "street", "town"]),
+        _nested(categories, "area_code", "crime_categories", ["position"], ["category", "category_name", "count"]),
+        _nested(trend, "area_code", "crime_trend", ["month"], ["count"]),
+        _nested(schools, "postcode_district", "schools", ["school_name", "urn"],
+                ["phase", "postcode", "ofsted_rating", "ofsted_score", "num_pupils"]),
+        _nested(digest, "area_code", "amenities", ["category"], ["title", "n", "labels", "more"]),
+        _nested(nearest, "area_code", "nearest_stations", ["position"], ["station_id", "name", "distance_km"]),
+        _nested(yearly, "postcode_district", "yearly_prices", ["year"],
+                ["median_price", "mean_price", "transactions", "prev_median", "yoy_change"]),
+        _nested(by_type, "postcode_district", "prices_by_type", ["property_type"],
+                ["median_price", "mean_price", "transactions"]),
+    ]
+    noise_struct = noise_rows.select(
+        "area_code",
+        F.struct(*[c for c in noise_rows.columns if c not in ("area_code", "area_name", "lat", "lng")]).alias("noise"),
+    )
+    score_struct = scores.select("area_code", F.struct(*[c for c in scores.columns if c != "area_code"]).alias("score"))
+    out = areas.select("area_ord", "area_code", "area_name").join(score_struct, "area_code", "left")
+    for p in [*parts, noise_struct]:
+        out = out.join(p, "area_code", "left")
+    return out.select(
+        "area_code", "area_name", "score", "recent_sales", "crime_categories", "crime_trend", "schools",
+        "amenities", "nearest_stations", "yearly_prices", "prices_by_type", "noise",
+    )

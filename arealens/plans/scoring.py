@@ -99,3 +99,20 @@ def export_scores_json(
     if path is not None:
         rep.write_score_records(records, path)
     return records
+
+
+def area_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One nested row per listed area with its score and detail tables."""
+    return rep.area_profiles(
+        read_table(spark, root, "areas"),
+        score_areas(spark, root),
+        sales.recent_sales(spark, root),
+        incidents.ordered_summaries(spark, root),
+        incidents.incidents_by_month(spark, root),
+        schools.refresh_schools(spark, root),
+        amenities.amenity_digest(spark, root),
+        transport.nearest_stations(spark, root),
+        sales.yearly_prices(spark, root),
+        sales.prices_by_type(spark, root),
+        noise.refresh_noise(spark, root),
+    )

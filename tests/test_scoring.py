@@ -130,3 +130,20 @@ def test_export_records_round_trip(spark, sf001, scratch):
             assert rec[k] == v, k
         assert rec["radar"]["values"] == [want[c] for c in ops.SCORE_COLUMNS]
         assert rec["radar"]["labels"] == rep.RADAR_LABELS
+
+
+def test_area_profiles_hold_each_areas_detail(spark, sf001):
+    from arealens.plans import incidents, transport
+
+    prof = plans.area_profiles(spark, sf001)
+    rows = {r.area_code: r for r in prof.collect()}
+    assert len(rows) == prof.select("area_code").distinct().count() == spark.read.parquet(f"{sf001}/areas.parquet").count()
+    totals = {r.area_code: r.total_crimes for r in incidents.incident_totals(spark, sf001).collect()}
+    for code, r in rows.items():
+        cats = r.crime_categories or []
+        assert sum(c["count"] for c in cats) == totals.get(code, 0)
+        assert [c["position"] for c in cats] == list(range(1, len(cats) + 1))
+        assert r.score["rank"] >= 1
+    near = transport.nearest_stations(spark, sf001).groupBy("area_code").count().collect()
+    for n in near:
+        assert len(rows[n.area_code].nearest_stations) == n["count"]
