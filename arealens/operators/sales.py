@@ -168,18 +168,17 @@ def latest_price(yearly: DataFrame) -> DataFrame:
 def recent_sales(sales: DataFrame, limit: int = 500) -> DataFrame:
     """The newest ``limit`` sales over all areas from the last two sale years, numbered.
 
-    The latest year is a one-row aggregate joined back (no driver round trip); the cut is a
-    global top-k (``TakeOrderedAndProject``), so only ``limit`` rows per task reach the final
-    merge. Ties are broken by transaction id and then every output column.
+    The latest year is a scalar subquery (no driver round trip); the cut is a global top-k
+    (``TakeOrderedAndProject``), so only ``limit`` rows per task reach the final merge.
+    Ties are broken by transaction id and then every output column.
     """
     dated = sales.where(F.col("date").isNotNull())
-    last_year = dated.agg(F.max("year").alias("_last_year"))
+    last_year = dated.agg(F.max("year")).scalar()
     order: list[Column] = [F.col("date").desc(), F.col("transaction_id").asc()] + [
         F.col(c).asc_nulls_first() for c in RECENT_COLUMNS if c != "date"
     ]
     top = (
-        dated.crossJoin(F.broadcast(last_year))
-        .where(F.col("year") >= F.col("_last_year") - 1)
+        dated.where(F.col("year") >= last_year - 1)
         .orderBy(*order)
         .limit(limit)
     )

@@ -31,16 +31,15 @@ def release_date_key(file_name: Column) -> Column:
 def latest_inspection_ratings(inspections: DataFrame) -> DataFrame:
     """Decoded grade per school from the newest release; the last valid line per URN wins.
 
-    The newest release is found with a one-row aggregate joined back, so no value is
-    collected to the driver; a URN's last line is chosen with ``max_by`` (partial aggregate).
+    The newest release is a scalar subquery, so no value is collected to the driver; a
+    URN's last line is chosen with ``max_by`` (partial aggregate).
     """
     releases = inspections.where(F.col("file_name").contains("latest_inspections_as_at")).withColumn(
         "_key", F.struct(release_date_key(F.col("file_name")).alias("d"), F.col("file_name").alias("f"))
     )
-    newest = releases.agg(F.max("_key").alias("_newest"))
+    newest = releases.agg(F.max("_key")).scalar()
     graded = (
-        releases.crossJoin(F.broadcast(newest))
-        .where(F.col("_key") == F.col("_newest"))
+        releases.where(F.col("_key") == newest)
         .select(
             F.col("urn").try_cast("bigint").alias("urn"),
             grade_label(F.col("overall_effectiveness")).alias("ofsted_rating"),
@@ -82,7 +81,7 @@ def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -
 
     When the ratings table has any row it replaces every school's rating (NULL when the
     school is not in it); otherwise the register's own rating stays. The "has rows" test is
-    a one-row aggregate broadcast into the plan.
+    an EXISTS subquery evaluated once.
     """
     postcode = strip_ws(_blank("postcode"))
     conformed = register.select(
@@ -97,15 +96,12 @@ def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -
     ).where(_contains_any(F.col("status"), OPEN_STATUS) & _contains_any(F.col("phase"), USUAL_PHASES))
     near = conformed.join(nearby_district_codes(areas), "postcode_district", "left_semi")
     centroids = areas.select(F.col("area_code").alias("postcode_district"), "lat", "lng")
-    has_ratings = ratings.agg((F.count("*") > 0).alias("_has_ratings"))
+    has_ratings = ratings.exists()
     lookup = ratings.select("urn", F.col("ofsted_rating").alias("_latest"))
     rated = (
         near.join(centroids, "postcode_district", "left")
         .join(lookup, "urn", "left")
-        .crossJoin(F.broadcast(has_ratings))
-        .withColumn(
-            "ofsted_rating", F.when(F.col("_has_ratings"), F.col("_latest")).otherwise(F.col("register_rating"))
-        )
+        .withColumn("ofsted_rating", F.when(has_ratings, F.col("_latest")).otherwise(F.col("register_rating")))
     )
     return rated.select(
         "urn", "school_name", "phase", "postcode", "postcode_district", "ofsted_rating",

@@ -53,10 +53,6 @@ SCORE_TABLE_COLUMNS = [
 ]
 
 
-def _has_rows(df: DataFrame, name: str) -> DataFrame:
-    return df.agg((F.count("*") > 0).alias(name))
-
-
 def area_features(
     areas: DataFrame,
     latest_price: DataFrame,
@@ -68,7 +64,7 @@ def area_features(
     noise_rows: DataFrame,
 ) -> DataFrame:
     """One row per listed area with every raw figure (NULL where a table has no row) and
-    one-row flags saying which source tables have rows at all."""
+    flags saying which source tables have rows at all (EXISTS subqueries, run once each)."""
     f = (
         areas.select("area_ord", "area_code", "area_name", "lat", "lng")
         .join(latest_price.select(F.col("postcode_district").alias("area_code"), "median_price"), "area_code", "left")
@@ -83,14 +79,15 @@ def area_features(
         .join(amenity_totals.select("area_code", "total_amenities", "park_count"), "area_code", "left")
         .join(noise_rows.select("area_code", *NOISE_FILLS), "area_code", "left")
     )
-    flags = (
-        _has_rows(school_stats, "_has_schools")
-        .crossJoin(_has_rows(band_counts, "_has_stations"))
-        .crossJoin(_has_rows(commute, "_has_journeys"))
-        .crossJoin(_has_rows(amenity_totals, "_has_amenities"))
-        .crossJoin(_has_rows(noise_rows, "_has_noise"))
+    return f.withColumns(
+        {
+            "_has_schools": school_stats.exists(),
+            "_has_stations": band_counts.exists(),
+            "_has_journeys": commute.exists(),
+            "_has_amenities": amenity_totals.exists(),
+            "_has_noise": noise_rows.exists(),
+        }
     )
-    return f.crossJoin(F.broadcast(flags))
 
 
 def _combined_noise() -> Column:

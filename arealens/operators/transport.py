@@ -87,12 +87,10 @@ def station_band_counts(area_stations: DataFrame, areas: DataFrame, bands=BANDS_
     counts = area_stations.groupBy("area_code").agg(
         *[F.count_if(F.col("distance_km") <= b).alias(f"stations_{b}km") for b in bands]
     )
-    any_pairs = area_stations.agg((F.count("*") > 0).alias("_any"))
     return (
         areas.select("area_code", "area_name")
         .join(counts, "area_code", "left")
-        .crossJoin(F.broadcast(any_pairs))
-        .where("_any")
+        .where(area_stations.exists())
         .select(
             "area_code", "area_name",
             *[F.coalesce(F.col(f"stations_{b}km"), F.lit(0)).cast("bigint").alias(f"stations_{b}km") for b in bands],
