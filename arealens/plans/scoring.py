@@ -4,23 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arealens.operators import amenities as amen_ops
+from arealens.operators import incidents as inc_ops
+from arealens.operators import noise as noise_ops
 from arealens.operators import reports as rep
+from arealens.operators import sales as sales_ops
+from arealens.operators import schools as school_ops
 from arealens.operators import scoring as ops
+from arealens.operators import transport as tr_ops
 from arealens.plans import amenities, incidents, noise, sales, schools, transport
 from arealens.sources import read_table
 
 
 def area_features(spark: SparkSession, root: str) -> DataFrame:
-    """Every listed area with its raw figures from the eight source summaries."""
+    """Every listed area with its raw figures from the eight source summaries.
+
+    Each landed table is scanned once in the plan and each shared intermediate (the
+    area-station pairs feed both the band counts and the journey times) is built once.
+    """
+    areas = read_table(spark, root, "areas")
+    sales_detail = sales_ops.refresh_sales(read_table(spark, root, "price_paid"), areas)
+    school_rows = school_ops.refresh_schools(
+        read_table(spark, root, "school_register"),
+        school_ops.latest_inspection_ratings(read_table(spark, root, "inspections")),
+        areas,
+    )
+    incident_rows = inc_ops.refresh_incidents(
+        read_table(spark, root, "incidents"), read_table(spark, root, "incident_categories"), areas
+    )
+    pairs = tr_ops.refresh_transport(read_table(spark, root, "stations"), areas)
+    amenity_rows = amen_ops.refresh_amenities(read_table(spark, root, "pois"), areas)
     return ops.area_features(
-        read_table(spark, root, "areas"),
-        sales.latest_price(spark, root),
-        schools.school_area_stats(spark, root),
-        incidents.incident_totals(spark, root),
-        transport.station_band_counts(spark, root),
-        transport.mean_commute(spark, root),
-        amenities.total_amenities(spark, root),
-        noise.refresh_noise(spark, root),
+        areas,
+        sales_ops.latest_price(sales_ops.yearly_prices(sales_detail)),
+        school_ops.school_area_stats(school_rows),
+        inc_ops.incident_totals(incident_rows),
+        tr_ops.station_band_counts(pairs, areas),
+        tr_ops.mean_commute(tr_ops.journey_stats(pairs, read_table(spark, root, "journeys"))),
+        amen_ops.total_amenities(amen_ops.amenity_counts(amenity_rows)),
+        noise_ops.refresh_noise(read_table(spark, root, "noise_levels"), areas),
     )
 
 
