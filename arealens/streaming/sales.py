@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arealens.operators import sales as ops
 from arealens.schemas import PRICE_PAID, SALES
-from arealens.streaming.versions import previous_version, read_latest, version_path, write_version
+from arealens.streaming.versions import list_versions, version_path, write_version
 
 
 def _landed_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -55,33 +55,56 @@ def start_sales_changes(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start merging landed sale records into the stored national table, batch by batch.
+    """Start recording landed sale records' deciding changes, batch by batch.
 
-    Each batch's records are merged with the previous version's deciders (deletions kept
-    as tombstones, so a record arriving later in the same file still loses to a deletion)
-    and written as a new version keyed by the batch id; a replayed batch rewrites the same
-    version with the same rows.
+    Each batch is reduced to one deciding record per transaction id (deletions kept as
+    tombstones, so a record arriving later in the same file still loses to a deletion) and
+    appended to a change log as the partition of its batch id. A batch's work is
+    proportional to the batch, not to the national table; a replayed batch rewrites its own
+    partition with the same rows. Readers merge the latest snapshot with later batches.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = ops.clean_sales(batch)
-        prev = previous_version(batch.sparkSession, state, batch_id)
-        if prev is None:
-            merged = ops.decide_changes(cleaned)
-        else:
-            current = batch.sparkSession.read.schema(SALES).parquet(version_path(state, prev))
-            merged = ops.merge_changes(current, cleaned)
-        write_version(merged, state, batch_id)
+    def record_batch(batch: DataFrame, batch_id: int) -> None:
+        write_version(ops.decide_changes(ops.clean_sales(batch)), f"{state}/log", batch_id)
 
     writer = (
         _landed_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(merge_batch)
+        .writeStream.foreachBatch(record_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _deciders(spark: SparkSession, state: str) -> tuple[DataFrame, int]:
+    """Deciding records (tombstones included) of the newest snapshot and every later batch."""
+    snapshots = list_versions(spark, f"{state}/snapshot")
+    upto = snapshots[-1] if snapshots else -1
+    batches = [b for b in list_versions(spark, f"{state}/log") if b > upto]
+    parts = [spark.read.schema(SALES).parquet(version_path(f"{state}/snapshot", upto))] if snapshots else []
+    parts += [spark.read.schema(SALES).parquet(version_path(f"{state}/log", b)) for b in batches]
+    if not parts:
+        return spark.createDataFrame([], SALES), upto
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    newest = max([upto, *batches])
+    return (merged if len(parts) == 1 else ops.decide_changes(merged)), newest
+
+
+def compact_sales_changes(spark: SparkSession, state: str) -> int:
+    """Fold the change log into a new snapshot of all deciders; returns the last batch folded.
+
+    Readers then start from the snapshot instead of the whole log. Earlier snapshots and
+    log partitions are left in place for the operator's retention policy.
+    """
+    deciders, newest = _deciders(spark, state)
+    if newest >= 0:
+        write_version(deciders, f"{state}/snapshot", newest)
+    return newest
+
+
 def read_current_sales(spark: SparkSession, state: str) -> DataFrame:
-    """The national sales table: the newest version without deleted transactions."""
-    return read_latest(spark, state, SALES).where(F.col("record_status") != "D").select(*ops.SALES_COLUMNS)
+    """The national sales table: every surviving transaction's deciding record."""
+    deciders, _ = _deciders(spark, state)
+    return deciders.where(F.col("record_status") != "D").select(*ops.SALES_COLUMNS)

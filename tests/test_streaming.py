@@ -66,6 +66,9 @@ def test_sales_changes_in_file_order_with_restart(spark, sf001, scratch):
     half = len(staged) // 2
     _move_in(staged[:half], landing)
     sales_stream.start_sales_changes(spark, landing, state, ck, files_per_batch=1).awaitTermination()
+    want_half = sales_ops.apply_sales_changes(spark.read.schema(raw.schema).parquet(*staged[:half]))
+    _same(sales_stream.read_current_sales(spark, state), want_half)
+    assert sales_stream.compact_sales_changes(spark, state) >= 0
     _move_in(staged[half:], landing)
     sales_stream.start_sales_changes(spark, landing, state, ck, files_per_batch=1).awaitTermination()
     _same(sales_stream.read_current_sales(spark, state), sales_ops.apply_sales_changes(raw))
