@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
@@ -48,6 +49,9 @@ def _sale_time(df: DataFrame) -> DataFrame:
 def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int = 30) -> PipelineModel:
     """Log-linear model: log price = place and property effects + a time trend.
 
+    The prepared training rows are kept (memory, then disk) while the indexers and the
+    solver pass over them, so cleaning runs once rather than once per pass.
+
     The one-hot place features are sparse, so the fit scales with the number of sales,
     and L2 regularisation shrinks rarely seen sectors towards their district. Each L-BFGS
     iteration is one pass over the training rows; 30 reach the accuracy of a full solve.
@@ -57,7 +61,11 @@ def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int =
     lr = LinearRegression(featuresCol="_features", labelCol="_log_price", regParam=reg, elasticNetParam=0.0,
                           maxIter=iterations, predictionCol="_log_pred")
     rows = _sale_time(_categorical_inputs(train, PRICE_CATEGORIES)).withColumn("_log_price", F.log(F.col("price")))
-    return Pipeline(stages=[*stages, assembler, lr]).fit(rows)
+    rows = rows.select(*[f"_{c}" for c in PRICE_CATEGORIES], "_t", "_log_price").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[*stages, assembler, lr]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_sale_price(sales: DataFrame, cutoff: dt.date = PRICE_CUTOFF) -> DataFrame:
@@ -114,7 +122,11 @@ def fit_energy_rating_model(train: DataFrame, reg: float = 0.001, iterations: in
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", regParam=reg,
                             maxIter=iterations, predictionCol="_pred")
-    return Pipeline(stages=[*stages, label, assembler, lr]).fit(_rating_inputs(train))
+    rows = _rating_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[*stages, label, assembler, lr]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_energy_rating(certs: DataFrame, cutoff: dt.date = RATING_CUTOFF) -> DataFrame:
