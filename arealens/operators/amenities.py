@@ -109,6 +109,11 @@ def refresh_amenities(
         }
     ).where(F.size("_cats") > 0)
     pairs = box_join(area_boxes(areas, radius_km), elements)
+    return dedup_pois(pairs)
+
+
+def dedup_pois(pairs: DataFrame) -> DataFrame:
+    """Keep each (osm_id, category) once: the first listed area, a node before a way."""
     type_rank = F.when(F.col("osm_type") == "node", 0).when(F.col("osm_type") == "way", 1).otherwise(2)
     classified = pairs.select(
         "osm_id",

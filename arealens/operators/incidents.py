@@ -24,9 +24,6 @@ def refresh_incidents(incidents: DataFrame, categories: DataFrame, areas: DataFr
     leniently (0 is valid); street and outcome default to ``""``. Both lookups are small
     fixed tables, so they are broadcast and the incident side is not shuffled.
     """
-    names = categories.select(F.col("url").alias("_slug"), F.col("name").alias("_label")).dropDuplicates(
-        ["_slug"]
-    )
     area_names = areas.select(F.col("area_code").alias("_code"), "area_name")
     flat = incidents.select(
         "area_code",
@@ -38,19 +35,20 @@ def refresh_incidents(incidents: DataFrame, categories: DataFrame, areas: DataFr
         F.coalesce(F.col("outcome_status.category"), F.lit("")).alias("outcome"),
     )
     return (
-        flat.join(names, F.col("_raw") == F.col("_slug"), "left")
+        incident_labels(flat, categories)
         .join(area_names, F.col("area_code") == F.col("_code"), "left")
-        .select(
-            "area_code",
-            "area_name",
-            "month",
-            F.coalesce("_raw", F.lit("unknown")).alias("category"),
-            F.coalesce("_label", "_raw", F.lit("")).alias("category_name"),
-            "location_lat",
-            "location_lng",
-            "street_name",
-            "outcome",
-        )
+        .select(*INCIDENT_COLUMNS)
+    )
+
+
+def incident_labels(flat: DataFrame, categories: DataFrame, slug: str = "_raw") -> DataFrame:
+    """Category (else ``unknown``) and its label: the list's name, else the raw slug, else ''."""
+    names = categories.select(F.col("url").alias("_slug"), F.col("name").alias("_label")).dropDuplicates(["_slug"])
+    return (
+        flat.join(names, F.col(slug) == F.col("_slug"), "left")
+        .withColumn("category", F.coalesce(F.col(slug), F.lit("unknown")))
+        .withColumn("category_name", F.coalesce(F.col("_label"), F.col(slug), F.lit("")))
+        .drop("_slug", "_label")
     )
 
 
@@ -170,3 +168,31 @@ SELECT *, row_number() OVER (PARTITION BY area_code ORDER BY count DESC, categor
                                  category_name ASC)::BIGINT AS position
 FROM c
 """
+
+# Incidents within 1 km of each area over the twelve calendar months before January 2025,
+# the parameters of the named query.
+INCIDENTS_FOR_AREAS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY area_code, request_month) AS rn FROM incidents
+), one AS (
+  SELECT id AS incident_id,
+         CASE WHEN isnan(try_cast(location.latitude AS DOUBLE)) THEN NULL
+              ELSE try_cast(location.latitude AS DOUBLE) END AS p_lat,
+         CASE WHEN isnan(try_cast(location.longitude AS DOUBLE)) THEN NULL
+              ELSE try_cast(location.longitude AS DOUBLE) END AS p_lng,
+         coalesce(month, request_month) AS month, coalesce(category, 'unknown') AS category
+  FROM r WHERE rn = 1
+), listed AS (
+  SELECT strftime(DATE '2025-01-01' - to_months(CAST(i AS INTEGER)), '%Y-%m') AS m FROM range(1, 13) t(i)
+), p AS (
+  SELECT a.area_code, o.*,
+         sin(radians(o.p_lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(o.p_lat)) * sin(radians(o.p_lng - a.lng) / 2) ** 2 AS h
+  FROM areas a, one o WHERE o.p_lat IS NOT NULL AND o.p_lng IS NOT NULL
+), d AS (
+  SELECT *, 6371e0 * 2 * atan2(sqrt(least(h, 1e0)), sqrt(1 - least(h, 1e0))) AS distance_km FROM p
+)
+SELECT d.area_code, d.incident_id, d.month, d.category, d.distance_km
+FROM d JOIN listed ON listed.m = d.month
+WHERE d.distance_km <= 1e0
+"""

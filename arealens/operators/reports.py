@@ -73,6 +73,11 @@ def chosen_areas(areas: DataFrame, codes: list[str] | None = None) -> DataFrame:
     return areas.orderBy("area_ord").limit(DEFAULT_COMPARED).select("area_code")
 
 
+def area_slice(df: DataFrame, key: str, code: str | None = None) -> DataFrame:
+    """Rows of one area (all rows when ``code`` is None); the code is a value, never SQL text."""
+    return df if code is None else df.where(F.col(key) == F.lit(code))
+
+
 def compare_areas(scores: DataFrame, chosen: DataFrame) -> DataFrame:
     """Score rows of the chosen areas; scores and ranks stay those computed over all areas."""
     return scores.join(chosen, "area_code", "left_semi").select(

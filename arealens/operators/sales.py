@@ -90,19 +90,21 @@ def yearly_prices(sales: DataFrame) -> DataFrame:
         sales.where(F.col("year").isNotNull() & F.col("postcode_district").isNotNull()),
         ["postcode_district", "year"],
     )
+    return price_yoy(stats).select(
+        "postcode_district", "year", "median_price", "mean_price", "transactions", "prev_median", "yoy_change"
+    )
+
+
+def price_yoy(stats: DataFrame) -> DataFrame:
+    """Add each district's previous observed median and the percentage change from it.
+
+    The window is over one row per (district, year), so a hot district costs one row per
+    year here, not one per sale.
+    """
     by_year = Window.partitionBy("postcode_district").orderBy("year")
-    prev = F.lag("median_price").over(by_year)
     change = F.try_divide(F.col("median_price") - F.col("prev_median"), F.col("prev_median")) * 100
-    return (
-        stats.withColumn("prev_median", prev)
-        .withColumn(
-            "yoy_change",
-            F.when(F.col("prev_median") != 0, round_half_even(change, 2)),
-        )
-        .select(
-            "postcode_district", "year", "median_price", "mean_price", "transactions",
-            "prev_median", "yoy_change",
-        )
+    return stats.withColumn("prev_median", F.lag("median_price").over(by_year)).withColumn(
+        "yoy_change", F.when(F.col("prev_median") != 0, round_half_even(change, 2))
     )
 
 
@@ -190,7 +192,7 @@ def recent_sales_for_area(
     recent: DataFrame, area_code: str | None = None, limit: int = 100
 ) -> DataFrame:
     """Rows of ``recent_sales`` for one district (or all), in listing order, renumbered."""
-    rows = recent if area_code is None else recent.where(F.col("postcode_district") == area_code)
+    rows = recent if area_code is None else recent.where(F.col("postcode_district") == F.lit(area_code))
     top = rows.orderBy("position").limit(limit)
     return top.select(
         F.row_number().over(Window.orderBy("position")).cast("bigint").alias("position"),

@@ -34,19 +34,29 @@ def latest_inspection_ratings(inspections: DataFrame) -> DataFrame:
     The newest release is a scalar subquery, so no value is collected to the driver; a
     URN's last line is chosen with ``max_by`` (partial aggregate).
     """
+    return dedup_inspections(clean_inspections(latest_release(inspections)))
+
+
+def latest_release(inspections: DataFrame) -> DataFrame:
+    """Lines of the newest inspection release (by the date in its name, then its name)."""
     releases = inspections.where(F.col("file_name").contains("latest_inspections_as_at")).withColumn(
         "_key", F.struct(release_date_key(F.col("file_name")).alias("d"), F.col("file_name").alias("f"))
     )
     newest = releases.agg(F.max("_key")).scalar()
-    graded = (
-        releases.where(F.col("_key") == newest)
-        .select(
-            F.col("urn").try_cast("bigint").alias("urn"),
-            grade_label(F.col("overall_effectiveness")).alias("ofsted_rating"),
-            "row_ord",
-        )
-        .where(F.col("urn").isNotNull() & F.col("ofsted_rating").isNotNull())
-    )
+    return releases.where(F.col("_key") == newest).drop("_key")
+
+
+def clean_inspections(lines: DataFrame) -> DataFrame:
+    """Numeric URNs with a grade of 1 to 4, decoded to its label; other lines are dropped."""
+    return lines.select(
+        F.col("urn").try_cast("bigint").alias("urn"),
+        grade_label(F.col("overall_effectiveness")).alias("ofsted_rating"),
+        "row_ord",
+    ).where(F.col("urn").isNotNull() & F.col("ofsted_rating").isNotNull())
+
+
+def dedup_inspections(graded: DataFrame) -> DataFrame:
+    """The last validly graded line per URN, as a partial aggregate."""
     return graded.groupBy("urn").agg(F.max_by("ofsted_rating", "row_ord").alias("ofsted_rating"))
 
 
@@ -76,15 +86,10 @@ def _blank(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
-def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Open schools of the usual phases in or near listed areas, with the latest ratings.
-
-    When the ratings table has any row it replaces every school's rating (NULL when the
-    school is not in it); otherwise the register's own rating stays. The "has rows" test is
-    an EXISTS subquery evaluated once.
-    """
+def conform_schools(register: DataFrame) -> DataFrame:
+    """Register rows with typed, stripped fields under the names the school tables use."""
     postcode = strip_ws(_blank("postcode"))
-    conformed = register.select(
+    return register.select(
         F.col("urn").try_cast("bigint").alias("urn"),
         _blank("establishment_name").alias("school_name"),
         _blank("phase_of_education").alias("phase"),
@@ -93,16 +98,42 @@ def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -
         postcode_district(postcode).alias("postcode_district"),
         _blank("ofsted_rating").alias("register_rating"),
         lenient_double(_blank("number_of_pupils")).alias("num_pupils"),
-    ).where(_contains_any(F.col("status"), OPEN_STATUS) & _contains_any(F.col("phase"), USUAL_PHASES))
-    near = conformed.join(nearby_district_codes(areas), "postcode_district", "left_semi")
+    )
+
+
+def filter_schools(schools: DataFrame, statuses: list[str] = OPEN_STATUS, phases: list[str] = USUAL_PHASES) -> DataFrame:
+    """Schools whose status and phase contain one of the given words, case ignored."""
+    return schools.where(_contains_any(F.col("status"), statuses) & _contains_any(F.col("phase"), phases))
+
+
+def schools_near_areas(schools: DataFrame, areas: DataFrame) -> DataFrame:
+    """Semi-join on the listed and neighbouring district codes (a small, bounded table)."""
+    return schools.join(nearby_district_codes(areas), "postcode_district", "left_semi")
+
+
+def school_centroids(schools: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each school takes its district's area centroid, NULL outside the listed areas."""
     centroids = areas.select(F.col("area_code").alias("postcode_district"), "lat", "lng")
-    has_ratings = ratings.exists()
+    return schools.join(centroids, "postcode_district", "left")
+
+
+def school_ratings(schools: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Replace every rating by the latest inspection's when the ratings table has any row."""
     lookup = ratings.select("urn", F.col("ofsted_rating").alias("_latest"))
-    rated = (
-        near.join(centroids, "postcode_district", "left")
-        .join(lookup, "urn", "left")
-        .withColumn("ofsted_rating", F.when(has_ratings, F.col("_latest")).otherwise(F.col("register_rating")))
+    return schools.join(lookup, "urn", "left").withColumn(
+        "ofsted_rating", F.when(ratings.exists(), F.col("_latest")).otherwise(F.col("register_rating"))
     )
+
+
+def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -> DataFrame:
+    """Open schools of the usual phases in or near listed areas, with the latest ratings.
+
+    When the ratings table has any row it replaces every school's rating (NULL when the
+    school is not in it); otherwise the register's own rating stays. The "has rows" test is
+    an EXISTS subquery evaluated once.
+    """
+    near = schools_near_areas(filter_schools(conform_schools(register)), areas)
+    rated = school_ratings(school_centroids(near, areas), ratings)
     return rated.select(
         "urn", "school_name", "phase", "postcode", "postcode_district", "ofsted_rating",
         rating_points(F.col("ofsted_rating")).alias("ofsted_score"),

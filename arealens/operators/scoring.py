@@ -111,7 +111,12 @@ _DIMENSION_SPECS = [
 ]
 
 
-def _normalised(x: Column, lo: Column, hi: Column, higher_is_better: bool) -> Column:
+def impute(x: Column, fill: Column) -> Column:
+    """Fill a missing figure for scoring only; the reported figure keeps its NULL."""
+    return F.coalesce(x, fill)
+
+
+def min_max_score(x: Column, lo: Column, hi: Column, higher_is_better: bool) -> Column:
     """(x - min)/(max - min)·100, flipped when lower is better, half-even to 1 place;
     50 everywhere when the filled values hold fewer than two distinct values."""
     scaled = (x - lo) / (hi - lo) * F.lit(100.0)
@@ -142,12 +147,12 @@ def dimension_scores(features: DataFrame) -> DataFrame:
     cols = {}
     for score, fig, fill, hib in _DIMENSION_SPECS:
         if fill == "median":
-            x = F.coalesce(F.col(fig), F.col(f"_med_{fig}"))
+            x = impute(F.col(fig), F.col(f"_med_{fig}"))
         elif fill is None:
             x = F.col(fig)
         else:
-            x = F.coalesce(F.col(fig), F.lit(fill))
-        cols[score] = _normalised(x, F.col(f"_lo_{fig}"), F.col(f"_hi_{fig}"), hib)
+            x = impute(F.col(fig), F.lit(fill))
+        cols[score] = min_max_score(x, F.col(f"_lo_{fig}"), F.col(f"_hi_{fig}"), hib)
     blended = round_half_even(
         F.col("_station_score") * F.lit(STATION_SHARE) + F.col("_journey_score") * F.lit(JOURNEY_SHARE), 1
     )

@@ -38,21 +38,32 @@ def rail_stations(stations: DataFrame) -> DataFrame:
     Among rows sharing an id the first by (name, lat, lon) is kept, chosen with a
     ``min_by`` aggregate; id-less stations all share the id ''.
     """
-    modes = F.transform("modes", item_name)
+    return dedup_stations(filter_rail_stations(stations))
+
+
+def filter_rail_stations(
+    stations: DataFrame, stop_types: list[str] = RAIL_STOP_TYPES, modes: list[str] = RAIL_MODES
+) -> DataFrame:
+    """Readable stop points of the given stop types serving one of the given modes."""
+    names = F.transform("modes", item_name)
     lines = F.transform("lines", item_name)
-    kept = stations.select(
+    return stations.select(
         F.coalesce("naptanId", "id", F.lit("")).alias("station_id"),
         F.coalesce("commonName", "name", F.lit("")).alias("name"),
         "lat",
         F.col("lon").alias("lng"),
-        F.array_join(modes, ", ").alias("modes"),
+        F.array_join(names, ", ").alias("modes"),
         F.array_join(lines, ", ").alias("lines"),
-        F.coalesce(F.arrays_overlap(modes, F.array(*[F.lit(m) for m in RAIL_MODES])), F.lit(False)).alias("_rail"),
-        F.col("stopType").isin(RAIL_STOP_TYPES).alias("_stop"),
-    ).where(F.col("_rail") & F.col("_stop"))
+        F.coalesce(F.arrays_overlap(names, F.array(*[F.lit(m) for m in modes])), F.lit(False)).alias("_rail"),
+        F.col("stopType").isin(stop_types).alias("_stop"),
+    ).where(F.col("_rail") & F.col("_stop")).drop("_rail", "_stop")
+
+
+def dedup_stations(stations: DataFrame) -> DataFrame:
+    """One row per station id: the first by (name, lat, lng), as a partial aggregate."""
     row = F.struct("name", "lat", "lng", "modes", "lines")
     return (
-        kept.groupBy("station_id")
+        stations.groupBy("station_id")
         .agg(F.min_by(row, row).alias("_r"))
         .select("station_id", "_r.name", "_r.lat", "_r.lng", "_r.modes", "_r.lines")
     )
@@ -98,15 +109,20 @@ def station_band_counts(area_stations: DataFrame, areas: DataFrame, bands=BANDS_
     )
 
 
+def nearest_station(area_stations: DataFrame) -> DataFrame:
+    """Each area's closest station (rounded distance, ties by station id), one real row."""
+    return area_stations.groupBy("area_code", "area_name").agg(
+        F.min_by("station_id", F.struct("distance_km", "station_id")).alias("from_station")
+    )
+
+
 def journey_stats(area_stations: DataFrame, journeys: DataFrame) -> DataFrame:
     """Shortest and mean (half-even whole minutes) journeys from each area's nearest station.
 
     Repeated answer rows count once; a missing duration counts as 0; empty lists give no
     itinerary. Itineraries are reduced per (station, destination) before meeting the areas.
     """
-    nearest = area_stations.groupBy("area_code", "area_name").agg(
-        F.min_by("station_id", F.struct("distance_km", "station_id")).alias("from_station")
-    )
+    nearest = nearest_station(area_stations)
     legs = (
         journeys.distinct()
         .select("station_id", "destination", F.explode("journeys").alias("j"))

@@ -25,8 +25,11 @@ from arealens.session import fresh_folder
 from arealens.sources import read_table
 
 
-def _store(df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace ``<out>/<name>`` with ``df`` and return a scan of the written table."""
+def write_table(df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace ``<out>/<name>`` with ``df`` and return a scan of the written table.
+
+    An empty ``df`` writes an empty table that still carries its schema.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,15 +40,15 @@ def _store(df: DataFrame, out: str, name: str, partition_by: list[str] | None =
 
 def refresh_sales(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Sales detail (partitioned by year for pruning), yearly prices, prices by type, recent sales."""
-    detail = _store(
+    detail = write_table(
         sales_ops.refresh_sales(read_table(spark, root, "price_paid"), read_table(spark, root, "areas")),
         out, "land_registry_transactions", ["year"],
     )
     return {
         "land_registry_transactions": detail,
-        "land_registry_yearly_prices": _store(sales_ops.yearly_prices(detail), out, "land_registry_yearly_prices"),
-        "land_registry_prices_by_type": _store(sales_ops.prices_by_type(detail), out, "land_registry_prices_by_type"),
-        "land_registry_recent_transactions": _store(
+        "land_registry_yearly_prices": write_table(sales_ops.yearly_prices(detail), out, "land_registry_yearly_prices"),
+        "land_registry_prices_by_type": write_table(sales_ops.prices_by_type(detail), out, "land_registry_prices_by_type"),
+        "land_registry_recent_transactions": write_table(
             sales_ops.recent_sales(detail), out, "land_registry_recent_transactions"
         ),
     }
@@ -53,23 +56,23 @@ def refresh_sales(spark: SparkSession, root: str, out: str) -> dict[str, DataFra
 
 def refresh_certificates(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Certificate detail, floor area statistics and rating counts."""
-    detail = _store(cert_ops.clean_certificates(read_table(spark, root, "energy_certificates")), out, "epc_certificates")
+    detail = write_table(cert_ops.clean_certificates(read_table(spark, root, "energy_certificates")), out, "epc_certificates")
     return {
         "epc_certificates": detail,
-        "epc_floor_area_by_district": _store(cert_ops.floor_area_stats(detail), out, "epc_floor_area_by_district"),
-        "epc_energy_ratings": _store(cert_ops.energy_rating_counts(detail), out, "epc_energy_ratings"),
+        "epc_floor_area_by_district": write_table(cert_ops.floor_area_stats(detail), out, "epc_floor_area_by_district"),
+        "epc_energy_ratings": write_table(cert_ops.energy_rating_counts(detail), out, "epc_energy_ratings"),
     }
 
 
 def refresh_price_index(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """The chosen local-area sheet rows of every release."""
     rows = hpi_ops.refresh_price_index(read_table(spark, root, "price_index"))
-    return {"ons_hpi": _store(rows, out, "ons_hpi")}
+    return {"ons_hpi": write_table(rows, out, "ons_hpi")}
 
 
 def refresh_incidents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Incident detail and the per-area category, month and total counts."""
-    detail = _store(
+    detail = write_table(
         inc_ops.refresh_incidents(
             read_table(spark, root, "incidents"),
             read_table(spark, root, "incident_categories"),
@@ -79,15 +82,15 @@ def refresh_incidents(spark: SparkSession, root: str, out: str) -> dict[str, Dat
     )
     return {
         "crime_data": detail,
-        "crime_by_category": _store(inc_ops.incidents_by_category(detail), out, "crime_by_category"),
-        "crime_monthly_trend": _store(inc_ops.incidents_by_month(detail), out, "crime_monthly_trend"),
-        "crime_totals": _store(inc_ops.incident_totals(detail), out, "crime_totals"),
+        "crime_by_category": write_table(inc_ops.incidents_by_category(detail), out, "crime_by_category"),
+        "crime_monthly_trend": write_table(inc_ops.incidents_by_month(detail), out, "crime_monthly_trend"),
+        "crime_totals": write_table(inc_ops.incident_totals(detail), out, "crime_totals"),
     }
 
 
 def refresh_schools(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Schools with their latest ratings, and the rating, phase and area summaries."""
-    detail = _store(
+    detail = write_table(
         school_ops.refresh_schools(
             read_table(spark, root, "school_register"),
             school_ops.latest_inspection_ratings(read_table(spark, root, "inspections")),
@@ -97,48 +100,48 @@ def refresh_schools(spark: SparkSession, root: str, out: str) -> dict[str, DataF
     )
     return {
         "schools": detail,
-        "schools_ofsted_by_area": _store(school_ops.school_rating_counts(detail), out, "schools_ofsted_by_area"),
-        "schools_phase_counts": _store(school_ops.school_phase_counts(detail), out, "schools_phase_counts"),
-        "schools_area_scores": _store(school_ops.school_area_stats(detail), out, "schools_area_scores"),
+        "schools_ofsted_by_area": write_table(school_ops.school_rating_counts(detail), out, "schools_ofsted_by_area"),
+        "schools_phase_counts": write_table(school_ops.school_phase_counts(detail), out, "schools_phase_counts"),
+        "schools_area_scores": write_table(school_ops.school_area_stats(detail), out, "schools_area_scores"),
     }
 
 
 def refresh_amenities(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Amenity detail, counts per area and category, and the per-area pivot."""
-    detail = _store(
+    detail = write_table(
         amen_ops.refresh_amenities(read_table(spark, root, "pois"), read_table(spark, root, "areas")),
         out, "amenities",
     )
-    counts = _store(amen_ops.amenity_counts(detail), out, "amenities_counts")
+    counts = write_table(amen_ops.amenity_counts(detail), out, "amenities_counts")
     return {
         "amenities": detail,
         "amenities_counts": counts,
-        "amenities_density": _store(amen_ops.amenity_pivot(counts), out, "amenities_density"),
+        "amenities_density": write_table(amen_ops.amenity_pivot(counts), out, "amenities_density"),
     }
 
 
 def refresh_transport(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Area-station pairs, nearest stations, band counts, and journey times stored twice."""
     areas = read_table(spark, root, "areas")
-    pairs = _store(tr_ops.refresh_transport(read_table(spark, root, "stations"), areas), out, "transport_stations")
-    journeys = _store(
+    pairs = write_table(tr_ops.refresh_transport(read_table(spark, root, "stations"), areas), out, "transport_stations")
+    journeys = write_table(
         tr_ops.journey_stats(pairs, read_table(spark, root, "journeys")), out, "transport_journeys"
     )
     return {
         "transport_stations": pairs,
-        "transport_nearest_stations": _store(tr_ops.nearest_stations(pairs), out, "transport_nearest_stations"),
-        "transport_station_counts": _store(
+        "transport_nearest_stations": write_table(tr_ops.nearest_stations(pairs), out, "transport_nearest_stations"),
+        "transport_station_counts": write_table(
             tr_ops.station_band_counts(pairs, areas), out, "transport_station_counts"
         ),
         "transport_journeys": journeys,
-        "transport_journey_times": _store(journeys, out, "transport_journey_times"),
+        "transport_journey_times": write_table(journeys, out, "transport_journey_times"),
     }
 
 
 def refresh_noise(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Noise measures of the listed areas."""
     rows = noise_ops.refresh_noise(read_table(spark, root, "noise_levels"), read_table(spark, root, "areas"))
-    return {"noise_data": _store(rows, out, "noise_data")}
+    return {"noise_data": write_table(rows, out, "noise_data")}
 
 
 SOURCES: dict[str, Callable[[SparkSession, str, str], dict[str, DataFrame]]] = {

@@ -43,3 +43,14 @@ def table_glob(root: str, name: str) -> str:
     this glob lets a table landed as one file be read as a stream too.
     """
     return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """UNION ALL of landed batches (pages, areas, months), aligned by column name.
+
+    A column missing from a batch reads as NULL there.
+    """
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
