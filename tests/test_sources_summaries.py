@@ -58,3 +58,15 @@ def test_matches_duckdb(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_matches_duckdb_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
+
+
+def test_incidents_for_areas_matches_duckdb(spark, sf001):
+    assert assert_same(incidents.incidents_for_areas(spark, sf001, 1.0, "2025-01-01"), inc_ops.INCIDENTS_FOR_AREAS_SQL, sf001) > 0
+
+
+def test_incidents_for_areas_thirty_day_mode_counts_repeated_months(spark, sf001):
+    cal = incidents.incidents_for_areas(spark, sf001, 1.0, "2025-03-31", "calendar")
+    thirty = incidents.incidents_for_areas(spark, sf001, 1.0, "2025-03-31", "thirty_day")
+    dec_cal = cal.where("month = '2024-12'").count()
+    assert thirty.where("month = '2024-12'").count() == 2 * dec_cal
+    assert thirty.where("month = '2025-02'").count() == 0
