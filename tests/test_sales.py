@@ -121,3 +121,38 @@ def test_listing_labels(spark):
     assert got == [(1, "£1,234,500", "2024-03-01", "12 MILL LANE", "Flat/Maisonette"),
                    (2, None, "2024-03-01", None, "Q"),
                    (3, "£999", "2024-03-01", "LANE", None)]
+
+
+def test_approximate_medians_and_deciles_stay_within_rank_bounds(spark, sf001):
+    import bisect
+
+    from compare import duckdb_frame
+
+    sales_rows = duckdb_frame(ops.REFRESH_SALES_SQL, sf001)
+    prices = {}
+    for r in sales_rows.itertuples(index=False):
+        if r.price is not None and r.price == r.price:
+            prices.setdefault((r.postcode_district, int(r.year)), []).append(int(r.price))
+    for r in plans.approx_yearly_prices(spark, sf001).collect():
+        vals = sorted(prices.get((r.postcode_district, r.year), []))
+        assert r.transactions == len(vals)
+        if not vals:
+            assert r.median_price is None
+            continue
+        n = len(vals)
+        lo, hi = bisect.bisect_left(vals, r.median_price) + 1, bisect.bisect_right(vals, r.median_price)
+        assert lo <= hi, "the median must be one of the prices"
+        # a price's rank can miss the half-way rank of an even-sized group by half a place
+        assert lo - 0.01 * n - 0.5 - 1e-9 <= (n + 1) / 2 <= hi + 0.01 * n + 0.5 + 1e-9
+        assert abs(r.mean_price - sum(vals) / n) < 1e-6
+    by_district = {}
+    for (d, _), vals in prices.items():
+        by_district.setdefault(d, []).extend(vals)
+    for r in plans.approx_price_deciles(spark, sf001).collect():
+        vals = sorted(by_district[r.postcode_district])
+        n = len(vals)
+        assert r.n == n and len(r.deciles) == 9 and list(r.deciles) == sorted(r.deciles)
+        for i, v in enumerate(r.deciles, start=1):
+            lo, hi = bisect.bisect_left(vals, v) + 1, bisect.bisect_right(vals, v)
+            assert lo <= hi
+            assert lo - 0.01 * n - 1 - 1e-9 <= i / 10 * n <= hi + 0.01 * n + 1 + 1e-9
