@@ -138,18 +138,45 @@ def _farthest_first(distinct: DataFrame, k: int, dims: int) -> list[list[float]]
     return centres
 
 
+def _kmeans_start(distinct: DataFrame, k: int, dims: int) -> list[list[float]]:
+    """Starting centres from Spark ML's k-means (k-means|| seeding, Lloyd rounds, each
+    distinct profile weighted by its number of areas); distinct centres are kept and any
+    shortfall is filled farthest-first."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    points = distinct.select(array_to_vector("v").alias("features"), F.col("w").cast("double").alias("w"))
+    model = KMeans(k=k, maxIter=50, tol=0.0, seed=7, weightCol="w").fit(points)
+    centres: list[list[float]] = []
+    for c in model.clusterCenters():
+        c = [float(x) for x in c]
+        if c not in centres:
+            centres.append(c)
+    if len(centres) < k:
+        extra = _farthest_first(distinct, k, dims)
+        for c in extra:
+            if len(centres) >= k:
+                break
+            if c not in centres:
+                centres.append(c)
+    return centres
+
+
 def cluster_areas(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
     """Group areas into at most ``k`` clusters of similar profiles (Lloyd's k-means).
 
-    Work is on the distinct profiles, so equal profiles always share a cluster. Starting
-    centres are distinct, so min(k, distinct profiles) clusters exist; a cluster left empty
-    is re-seeded with the profile farthest from its centre. Rounds stop when the centres stop
-    moving, so every area's centre is the mean of its areas and no other centre is nearer.
-    Only the k centres pass through the driver in each round.
+    Work is on the distinct profiles, so equal profiles always share a cluster. Spark ML's
+    k-means gives the starting centres; exact Lloyd rounds then continue until the centres
+    stop moving, re-seeding a cluster left empty with the profile farthest from its centre,
+    so min(k, distinct profiles) clusters exist, every area's centre is the mean of its
+    areas, and no other centre is nearer. Only the k centres pass through the driver.
     """
     dims = len(SCORE_COLUMNS)
     distinct = materialise(vectors.groupBy("v").agg(F.count("*").alias("w"), F.min("area_ord").alias("first_ord")))
-    centres = _farthest_first(distinct, k, dims)
+    n_distinct = distinct.count()
+    if n_distinct == 0:
+        return vectors.select("area_code", F.lit(0).cast("int").alias("cluster")).limit(0)
+    centres = _kmeans_start(distinct, min(k, n_distinct), dims)
     for _ in range(max_rounds):
         assigned = _assign(distinct, centres)
         means = _means(assigned, dims)

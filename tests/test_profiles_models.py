@@ -93,3 +93,10 @@ def test_energy_rating_model_predicts_every_latest_certificate(spark, sf001):
     pred = models.predict_energy_rating(certs)
     assert pred.count() == test.count()
     assert {r[0] for r in pred.select("predicted_rating").distinct().collect()} <= set(models.RATINGS)
+
+
+def test_clusters_when_fewer_distinct_profiles_than_k(spark):
+    rows = [[10.0] * 7] * 4 + [[50.0] * 7] * 3 + [[90.0] * 7]
+    got = {r.area_code: r.cluster for r in sim.cluster_areas(_vectors(spark, rows), k=8).collect()}
+    assert len(set(got.values())) == 3
+    assert len({got["A0"], got["A1"], got["A2"], got["A3"]}) == 1 and len({got["A4"], got["A5"], got["A6"]}) == 1
