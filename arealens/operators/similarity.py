@@ -16,6 +16,8 @@ from arealens.session import materialise
 # Grid cell width, in score points, of the neighbour search, and the dimensions it grids.
 CELL_WIDTH = 10.0
 GRID_DIMENSIONS = 3
+# Factor by which the search reach grows for areas still short of neighbours.
+REACH_GROWTH = 4
 # Largest possible distance between two profiles: every score differs by 100.
 MAX_DISTANCE = 100.0 * math.sqrt(len(SCORE_COLUMNS))
 
@@ -46,7 +48,7 @@ def similar_areas(
     three scores. In round r an unresolved area is compared only with areas in the cells
     within r steps; any profile within distance r·width lies in those cells, so once an area
     has k neighbours within r·width its k nearest are known exactly. Unresolved areas move
-    to a round with twice the reach, until the reach covers every possible distance.
+    to a round with four times the reach, until the reach covers every possible distance.
     """
     points = vectors.select(
         F.col("area_ord").alias("n_ord"),
@@ -92,7 +94,7 @@ def similar_areas(
         done = kept.where(F.col("_n") >= k)
         found.append(done)
         pending = materialise(pending.join(done.select("area_ord").distinct(), "area_ord", "left_anti"))
-        reach *= 2
+        reach *= REACH_GROWTH
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
