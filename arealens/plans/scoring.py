@@ -12,38 +12,51 @@ from arealens.operators import sales as sales_ops
 from arealens.operators import schools as school_ops
 from arealens.operators import scoring as ops
 from arealens.operators import transport as tr_ops
-from arealens.plans import amenities, incidents, noise, sales, schools, transport
 from arealens.sources import read_table
 
 
+def _details(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Each source's detail rows, built once so every summary derived from them shares the
+    same scan and its shuffles."""
+    areas = read_table(spark, root, "areas")
+    return {
+        "areas": areas,
+        "sales": sales_ops.refresh_sales(read_table(spark, root, "price_paid"), areas),
+        "schools": school_ops.refresh_schools(
+            read_table(spark, root, "school_register"),
+            school_ops.latest_inspection_ratings(read_table(spark, root, "inspections")),
+            areas,
+        ),
+        "incidents": inc_ops.refresh_incidents(
+            read_table(spark, root, "incidents"), read_table(spark, root, "incident_categories"), areas
+        ),
+        "pairs": tr_ops.refresh_transport(read_table(spark, root, "stations"), areas),
+        "journeys": read_table(spark, root, "journeys"),
+        "amenities": amen_ops.refresh_amenities(read_table(spark, root, "pois"), areas),
+        "noise": noise_ops.refresh_noise(read_table(spark, root, "noise_levels"), areas),
+    }
+
+
+def _features(d: dict[str, DataFrame]) -> DataFrame:
+    return ops.area_features(
+        d["areas"],
+        sales_ops.latest_price(sales_ops.yearly_prices(d["sales"])),
+        school_ops.school_area_stats(d["schools"]),
+        inc_ops.incident_totals(d["incidents"]),
+        tr_ops.station_band_counts(d["pairs"], d["areas"]),
+        tr_ops.mean_commute(tr_ops.journey_stats(d["pairs"], d["journeys"])),
+        amen_ops.total_amenities(amen_ops.amenity_counts(d["amenities"])),
+        d["noise"],
+    )
+
+
 def area_features(spark: SparkSession, root: str) -> DataFrame:
     """Every listed area with its raw figures from the eight source summaries.
 
     Each landed table is scanned once in the plan and each shared intermediate (the
     area-station pairs feed both the band counts and the journey times) is built once.
     """
-    areas = read_table(spark, root, "areas")
-    sales_detail = sales_ops.refresh_sales(read_table(spark, root, "price_paid"), areas)
-    school_rows = school_ops.refresh_schools(
-        read_table(spark, root, "school_register"),
-        school_ops.latest_inspection_ratings(read_table(spark, root, "inspections")),
-        areas,
-    )
-    incident_rows = inc_ops.refresh_incidents(
-        read_table(spark, root, "incidents"), read_table(spark, root, "incident_categories"), areas
-    )
-    pairs = tr_ops.refresh_transport(read_table(spark, root, "stations"), areas)
-    amenity_rows = amen_ops.refresh_amenities(read_table(spark, root, "pois"), areas)
-    return ops.area_features(
-        areas,
-        sales_ops.latest_price(sales_ops.yearly_prices(sales_detail)),
-        school_ops.school_area_stats(school_rows),
-        inc_ops.incident_totals(incident_rows),
-        tr_ops.station_band_counts(pairs, areas),
-        tr_ops.mean_commute(tr_ops.journey_stats(pairs, read_table(spark, root, "journeys"))),
-        amen_ops.total_amenities(amen_ops.amenity_counts(amenity_rows)),
-        noise_ops.refresh_noise(read_table(spark, root, "noise_levels"), areas),
-    )
+    return _features(_details(spark, root))
 
 
 def score_areas(spark: SparkSession, root: str, weights: dict[str, float] | None = None) -> DataFrame:
@@ -125,16 +138,18 @@ def export_scores_json(
 
 def area_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One nested row per listed area with its score and detail tables."""
+    d = _details(spark, root)
+    scores = ops.score_areas(_features(d)).drop("area_ord")
     return rep.area_profiles(
-        read_table(spark, root, "areas"),
-        score_areas(spark, root),
-        sales.recent_sales(spark, root),
-        incidents.ordered_summaries(spark, root),
-        incidents.incidents_by_month(spark, root),
-        schools.refresh_schools(spark, root),
-        amenities.amenity_digest(spark, root),
-        transport.nearest_stations(spark, root),
-        sales.yearly_prices(spark, root),
-        sales.prices_by_type(spark, root),
-        noise.refresh_noise(spark, root),
+        d["areas"],
+        scores,
+        sales_ops.recent_sales(d["sales"]),
+        inc_ops.ordered_summaries(inc_ops.incidents_by_category(d["incidents"])),
+        inc_ops.incidents_by_month(d["incidents"]),
+        d["schools"],
+        amen_ops.amenity_digest(d["amenities"]),
+        tr_ops.nearest_stations(d["pairs"]),
+        sales_ops.yearly_prices(d["sales"]),
+        sales_ops.prices_by_type(d["sales"]),
+        d["noise"],
     )
