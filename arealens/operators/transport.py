@@ -60,11 +60,18 @@ def filter_rail_stations(
 
 
 def dedup_stations(stations: DataFrame) -> DataFrame:
-    """One row per station id: the first by (name, lat, lng), as a partial aggregate."""
+    """One row per station id: the first by (name, lat, lng) ascending, a missing coordinate
+    sorting last so a located copy wins; chosen with a partial aggregate."""
     row = F.struct("name", "lat", "lng", "modes", "lines")
+    order = F.struct(
+        "name",
+        F.col("lat").isNull().alias("_no_lat"), "lat",
+        F.col("lng").isNull().alias("_no_lng"), "lng",
+        "modes", "lines",
+    )
     return (
         stations.groupBy("station_id")
-        .agg(F.min_by(row, row).alias("_r"))
+        .agg(F.min_by(row, order).alias("_r"))
         .select("station_id", "_r.name", "_r.lat", "_r.lng", "_r.modes", "_r.lines")
     )
 
@@ -160,8 +167,8 @@ WITH n AS (
   WHERE stopType IN ('NaptanRailStation', 'NaptanMetroStation')
     AND coalesce(list_has_any(m, ['tube', 'overground', 'elizabeth-line', 'national-rail']), false)
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY name NULLS FIRST, lat NULLS FIRST,
-            lng NULLS FIRST, modes NULLS FIRST, lines NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY name, lat NULLS LAST,
+            lng NULLS LAST, modes NULLS FIRST, lines NULLS FIRST) AS rn
   FROM k
 )
 SELECT station_id, name, lat, lng, modes, lines FROM r WHERE rn = 1
