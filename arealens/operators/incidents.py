@@ -122,6 +122,7 @@ def incidents_for_areas(
     centres = areas.select("area_code", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     near = radius_join(centres, one, radius_km)
     listed = month_list(spark, as_of, months, mode)
+    # the month list has exactly ``months`` rows, so broadcasting it is always safe
     return near.join(F.broadcast(listed), F.col("month") == F.col("listed_month")).select(
         "area_code", "incident_id", "month", "category", "distance_km"
     )

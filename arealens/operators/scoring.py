@@ -221,13 +221,14 @@ def weight_scenarios(dim_scores: DataFrame, weights: DataFrame) -> DataFrame:
 
     Scenarios with identical weights are scored once and joined back by their weight
     vector. Every (scenario, area) pair is part of the answer, so the product with the
-    small, deduplicated weight table is the output itself; ranks are numbered per scenario.
+    deduplicated weight table is the output itself; Spark broadcasts that table only when
+    its measured size allows, and ranks are numbered per scenario.
     """
     vectors = weights.select(F.struct(*DIMENSIONS).alias("_w")).distinct()
     total = F.lit(0.0)
     for d in DIMENSIONS:
         total = total + F.col(f"{d}_score") * F.col(f"_w.{d}")
-    scored = dim_scores.select("area_ord", "area_code", *SCORE_COLUMNS).crossJoin(F.broadcast(vectors)).withColumn(
+    scored = dim_scores.select("area_ord", "area_code", *SCORE_COLUMNS).crossJoin(vectors).withColumn(
         "composite_score", round_half_even(total, 1)
     )
     ranked = rank_areas(scored, partition=["_w"])
