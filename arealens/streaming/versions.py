@@ -1,8 +1,8 @@
-"""Versioned stored tables written one version per micro-batch.
+"""Stored tables written one version per micro-batch.
 
-A micro-batch writes its whole result to ``<folder>/version=<batch id>``; a replayed batch
-overwrites the same version with the same rows, so replays change nothing. Readers take
-the newest version.
+A micro-batch writes its result to ``<folder>/version=<batch id>``; a replayed batch
+overwrites the same version with the same rows, so replays change nothing. A version
+counts once Spark's commit marker is in place.
 """
 
 from __future__ import annotations
@@ -31,12 +31,6 @@ def version_path(folder: str, version: int) -> str:
     return f"{folder}/version={version}"
 
 
-def previous_version(spark: SparkSession, folder: str, before: int) -> int | None:
-    """The newest complete version older than ``before``."""
-    older = [v for v in list_versions(spark, folder) if v < before]
-    return older[-1] if older else None
-
-
 def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest complete version, or an empty table of ``schema`` when none exists."""
     versions = list_versions(spark, folder)
