@@ -9,6 +9,7 @@ propagates (a failed refresh never reports success over old tables).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,18 +161,33 @@ class SourceRefreshError(RuntimeError):
     """A source's refresh failed; the message names the source."""
 
 
-def refresh_sources(spark: SparkSession, root: str, out: str, sources: list[str] | None = None) -> DataFrame:
+def refresh_sources(
+    spark: SparkSession, root: str, out: str, sources: list[str] | None = None, concurrent: bool = True
+) -> DataFrame:
     """Refresh the given sources (all eight by default) into ``out``; row count per stored table.
 
-    Sources do not depend on each other. A failing source stops the run with an error that
-    names it. The counts are lazy aggregates over the stored tables, one row per table.
+    Sources do not depend on each other, so their jobs are submitted side by side from a few
+    threads (Spark runs concurrent jobs of one session) and small sources do not leave the
+    cluster idle. A failing source stops the run with an error that names it. The counts are
+    lazy aggregates over the stored tables, one row per table.
     """
-    stored: dict[str, DataFrame] = {}
-    for name in sources or list(SOURCES):
+    names = sources or list(SOURCES)
+
+    def run(name: str) -> dict[str, DataFrame]:
         try:
-            stored.update(SOURCES[name](spark, root, out))
+            return SOURCES[name](spark, root, out)
         except Exception as exc:
             raise SourceRefreshError(f"refresh of source '{name}' failed: {exc}") from exc
+
+    if concurrent and len(names) > 1:
+        with ThreadPoolExecutor(max_workers=min(len(names), 4)) as pool:
+            futures = [pool.submit(run, n) for n in names]
+            results = [f.result() for f in futures]
+    else:
+        results = [run(n) for n in names]
+    stored: dict[str, DataFrame] = {}
+    for tables in results:
+        stored.update(tables)
     counts = [
         df.agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "rows")
         for table, df in stored.items()
