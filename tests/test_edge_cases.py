@@ -115,3 +115,16 @@ def test_noise_flags_are_strict(spark):
                                  "area_code string, road_lden_db double, rail_lden_db double, air_lden_db double")
     got = {r.area_code: (r.road_flag, r.rail_flag, r.air_flag) for r in noise.noise_flags(rows).collect()}
     assert got == {"A1": (False, False, False), "B2": (True, True, None)}
+
+
+def test_area_slice_and_union_of_batches(spark):
+    from arealens.operators.reports import area_slice
+    from arealens.sources import union_batches
+
+    a = spark.createDataFrame([("A1", 1), ("B2", 2)], "area_code string, n int")
+    b = spark.createDataFrame([("C3", "x")], "area_code string, note string")
+    both = union_batches([a, b])
+    assert both.count() == 3 and both.columns == ["area_code", "n", "note"]
+    assert [r.area_code for r in area_slice(both, "area_code", "B2").collect()] == ["B2"]
+    assert area_slice(both, "area_code", "' OR 1=1 --").count() == 0
+    assert area_slice(both, "area_code").count() == 3
