@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arealens.llm import minhash
+from arealens.llm import decontamination, minhash, repeats
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +15,28 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on five-word shingles, similarity 0.75 or more."""
     return minhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    cut = repeats.without_repeats(_table(spark, root, "documents"))
+    return cut.select(
+        "row.doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in ``benchmark``, in windows of 13 words."""
+    hits = decontamination.benchmark_hits(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return hits.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"),
+    )

@@ -57,7 +57,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
 
     A null reads as an empty text. A text longer than ``limit`` is a slice of its own.
     """
-    column = column.cast(pa.large_string()).fill_null("")
+    raw_bytes = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = column.cast(pa.large_binary() if raw_bytes else pa.large_string())
+    column = column.fill_null(b"" if raw_bytes else "")
     if not len(column):
         return
     ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
