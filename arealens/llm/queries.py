@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.llm import decontamination, minhash, repeats
+from arealens.llm import (
+    chat,
+    decontamination,
+    language,
+    lines,
+    minhash,
+    repeats,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +47,23 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the languages of four fifths of them."""
+    documents = _table(spark, root, "documents")
+    model = language.train(documents.filter(~language.held_out()))
+    found = language.predict(documents.select("doc_id", "text"), model)
+    return found.select("row.doc_id", "lang_pred", "score", "ambiguous").select(
+        "doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
+def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that no longer one continues, as one chat text."""
+    return chat.format_conversations(_table(spark, root, "conversations"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the later copies of repeated line runs; emptied ones stay, empty."""
+    return lines.without_repeated_lines(_table(spark, root, "documents"), drop_emptied=False)

@@ -247,6 +247,6 @@ def without_repeats(documents: DataFrame, text_col: str = "text", length: int =
         document_key(documents, text_col).alias("doc"),
         F.struct(*rest).alias("row"),
         F.col(text_col).cast("string").cast("binary").alias("kept"),
-    ).join(small_side(spans), "doc", "left")
+    ).join(small_side(spans, 2 * F.size("spans")), "doc", "left")
     shape = rows.select("row", "kept", F.lit(0).cast("long").alias("n_removed"), "spans").schema
     return rows.select("row", "kept", "spans").mapInArrow(_cut, shape)

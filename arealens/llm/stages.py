@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
@@ -27,10 +27,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``keys`` marked for broadcast if counted to have at most ``limit`` rows.
+def small_side(side: DataFrame, values: Column | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``side`` marked for broadcast if counted to have at most ``limit`` rows and array values.
 
-    Meant for narrow tables of numbers, so the row count bounds the bytes. A larger table is
-    returned unmarked, and the join shuffles.
+    Meant for narrow tables of numbers, so the count bounds the bytes; ``values`` is the number of
+    array values in a row. A larger table is returned unmarked, and the join shuffles.
     """
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    size = side.agg(F.sum(F.lit(1) if values is None else 1 + values)).first()[0] or 0
+    return F.broadcast(side) if size <= limit else side
