@@ -12,6 +12,7 @@ from arealens.llm import (
     lines,
     minhash,
     repeats,
+    toxicity,
 )
 
 
@@ -67,3 +68,12 @@ def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the later copies of repeated line runs; emptied ones stay, empty."""
     return lines.without_repeated_lines(_table(spark, root, "documents"), drop_emptied=False)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.train(documents, labels.filter(~language.held_out()))
+    return toxicity.score(documents.select("doc_id", "text"), model).select(
+        "row.doc_id", language.held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
