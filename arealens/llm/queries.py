@@ -11,6 +11,7 @@ from arealens.llm import (
     language,
     lines,
     minhash,
+    pieces,
     repeats,
     toxicity,
 )
@@ -77,3 +78,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(documents.select("doc_id", "text"), model).select(
         "row.doc_id", language.held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def encoded_documents(documents: DataFrame) -> DataFrame:
+    """Piece ids of every text, and whether decoding them gives the same text back."""
+    encoded = pieces.encode(documents.select("doc_id", "text")).select("row.doc_id", F.col("row.text").alias("said"), "ids")
+    restored = pieces.decode(encoded)
+    return restored.select(
+        "row.doc_id",
+        F.coalesce(F.size("row.ids"), F.lit(0)).cast("long").alias("n_pieces"),
+        "row.ids",
+        F.col("text").eqNullSafe(F.col("row.said")).alias("restored"),
+    )
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encoded_documents(_table(spark, root, "documents"))
