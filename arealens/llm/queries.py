@@ -14,6 +14,7 @@ from arealens.llm import (
     pieces,
     repeats,
     toxicity,
+    vectors,
 )
 
 
@@ -95,3 +96,8 @@ def encoded_documents(documents: DataFrame) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document."""
     return encoded_documents(_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of ``embeddings``, with a cosine of 0.95 or more."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings"))
