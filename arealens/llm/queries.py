@@ -12,6 +12,7 @@ from arealens.llm import (
     lines,
     minhash,
     pieces,
+    quality,
     repeats,
     toxicity,
     vectors,
@@ -101,3 +102,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of ``embeddings``, with a cosine of 0.95 or more."""
     return vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The perplexity of every document under a model of those labelled good, and the verdict."""
+    return quality.classify(_table(spark, root, "documents"), _table(spark, root, "labels").filter("quality = 1"))
