@@ -244,7 +244,7 @@ def encode(documents: DataFrame, model_file: str | None = None, text_col: str =
                 yield pa.RecordBatch.from_arrays([part.column("row"), ids], names=["row", "ids"])
 
     packed = documents.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
-    return packed.mapInArrow(run, packed.select("row", F.array(F.lit(0)).alias("ids")).schema)
+    return packed.mapInArrow(run, packed.select("row", F.lit(None).cast("array<int>").alias("ids")).schema)
 
 
 def decode(encoded: DataFrame, model_file: str | None = None, ids_col: str = "ids") -> DataFrame:
@@ -260,4 +260,4 @@ def decode(encoded: DataFrame, model_file: str | None = None, ids_col: str = "id
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     packed = encoded.select(F.struct("*").alias("row"), F.col(ids_col).alias("ids"))
-    return packed.mapInArrow(run, packed.select("row", F.lit("").alias("text")).schema)
+    return packed.mapInArrow(run, packed.select("row", F.lit(None).cast("string").alias("text")).schema)
