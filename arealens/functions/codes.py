@@ -15,6 +15,7 @@ RATING_POINTS = {
     "Outstanding": 4.0,
     "Good": 3.0,
     "Requires improvement": 2.0,
+    "Requires Improvement": 2.0,
     "Improvement": 2.0,
     "Inadequate": 1.0,
     "Serious Weaknesses": 1.0,

@@ -10,10 +10,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# What counts as a number in text; Spark's own cast also takes Java suffixes such as "12d".
+NUMBER_TEXT = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*$"
+
+
 def lenient_double(c: Column | str) -> Column:
-    """Text to double; anything that does not parse (and NaN) becomes NULL."""
-    x = _col(c).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Text to double; anything that is not a plain decimal number becomes NULL."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def lenient_long(c: Column | str) -> Column:

@@ -13,6 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Far above what either fit needs: the solver stops when its tolerance is met.
+SOLVER_LIMIT = 10_000
+
 # Categorical inputs of the sale price model; each gets its own coefficients.
 PRICE_CATEGORIES = ["postcode_district", "postcode_sector", "property_type", "old_new", "duration"]
 # Sales dated on or after this day are predicted; earlier ones train the model.
@@ -46,21 +49,21 @@ def _sale_time(df: DataFrame) -> DataFrame:
     return df.withColumn("_t", (F.unix_timestamp(F.col("date").cast("timestamp")) / F.lit(365.25 * 86400.0)) - 30.0)
 
 
-def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int = 30) -> PipelineModel:
+def fit_sale_price_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Log-linear model: log price = place and property effects + a time trend.
 
     The prepared training rows are kept (memory, then disk) while the indexers and the
     solver pass over them, so cleaning runs once rather than once per pass.
 
     The one-hot place features are sparse, so the fit scales with the number of sales,
-    and L2 regularisation shrinks rarely seen sectors towards their district. Each L-BFGS
-    iteration is one pass over the training rows; 30 reach the accuracy of a full solve.
+    and L2 regularisation shrinks rarely seen sectors towards their district. L-BFGS
+    is the solver at every size, one pass over the rows per iteration, and its tolerance ends the fit.
     """
     stages, vectors = _indexed(PRICE_CATEGORIES)
     assembler = VectorAssembler(inputCols=[*vectors, "_t"], outputCol="_features")
     lr = LinearRegression(featuresCol="_features", labelCol="_log_price", regParam=reg, elasticNetParam=0.0,
-                          maxIter=iterations, predictionCol="_log_pred")
-    rows = _sale_time(_categorical_inputs(train, PRICE_CATEGORIES)).withColumn("_log_price", F.log(F.col("price")))
+                          solver="l-bfgs", maxIter=SOLVER_LIMIT, tol=1e-6, predictionCol="_log_pred")
+    rows = _sale_time(_categorical_inputs(train, PRICE_CATEGORIES)).withColumn("_log_price", F.log(F.greatest("price", F.lit(1))))
     rows = rows.select(*[f"_{c}" for c in PRICE_CATEGORIES], "_t", "_log_price").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[*stages, assembler, lr]).fit(rows)
@@ -70,7 +73,7 @@ def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int =
 
 def predict_sale_price(sales: DataFrame, cutoff: dt.date = PRICE_CUTOFF) -> DataFrame:
     """Fit on priced sales before ``cutoff`` and predict every priced sale of its year onwards."""
-    priced = sales.where(F.col("price").isNotNull() & (F.col("price") > 0) & F.col("date").isNotNull())
+    priced = sales.where(F.col("price").isNotNull() & F.col("date").isNotNull())
     train = priced.where(F.col("date") < F.lit(cutoff))
     test = sales.where(F.col("price").isNotNull() & (F.col("year") == cutoff.year))
     model = fit_sale_price_model(train)
@@ -113,7 +116,7 @@ def _rating_inputs(certs: DataFrame) -> DataFrame:
     )
 
 
-def fit_energy_rating_model(train: DataFrame, reg: float = 0.001, iterations: int = 50) -> PipelineModel:
+def fit_energy_rating_model(train: DataFrame, reg: float = 0.001) -> PipelineModel:
     """Multinomial logistic regression of the rating on one-hot certificate features."""
     stages, vectors = _indexed(RATING_CATEGORIES)
     label = StringIndexer(inputCol="current_energy_rating", outputCol="_label", stringOrderType="alphabetAsc")
@@ -121,7 +124,7 @@ def fit_energy_rating_model(train: DataFrame, reg: float = 0.001, iterations: in
         inputCols=[*vectors, "_total_floor_area", "_number_habitable_rooms", "_area_known"], outputCol="_features"
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", regParam=reg,
-                            maxIter=iterations, predictionCol="_pred")
+                            maxIter=SOLVER_LIMIT, tol=1e-6, predictionCol="_pred")
     rows = _rating_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[*stages, label, assembler, lr]).fit(rows)

@@ -22,7 +22,8 @@ _MARGIN_DEG = 1e-7
 
 
 def _lng_cells(c: float) -> int:
-    return int(math.ceil(360.0 / c))
+    """Number of longitude cells: as many of at least ``c`` degrees as fit the circle exactly."""
+    return max(1, int(360.0 // c))
 
 
 def point_cell(lat: Column, lng: Column, cell_deg: float) -> tuple[Column, Column]:
@@ -30,7 +31,7 @@ def point_cell(lat: Column, lng: Column, cell_deg: float) -> tuple[Column, Colum
     n = _lng_cells(cell_deg)
     return (
         F.floor(lat / F.lit(cell_deg)),
-        F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(cell_deg)), F.lit(n)),
+        F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(360.0 / n)), F.lit(n)),
     )
 
 
@@ -40,8 +41,8 @@ def box_cells(
     """Array of (lat_cell, lng_cell) structs covering a box; ``all_lng`` takes every longitude."""
     n = _lng_cells(cell_deg)
     lat_cells = F.sequence(F.floor(south / F.lit(cell_deg)), F.floor(north / F.lit(cell_deg)))
-    lo = F.floor((west + F.lit(180.0)) / F.lit(cell_deg))
-    hi = F.floor((east + F.lit(180.0)) / F.lit(cell_deg))
+    lo = F.floor((west + F.lit(180.0)) / F.lit(360.0 / n))
+    hi = F.floor((east + F.lit(180.0)) / F.lit(360.0 / n))
     wraps = hi - lo + 1 >= n
     if all_lng is not None:
         wraps = wraps | all_lng

@@ -70,7 +70,6 @@ def test_empty_input_stores_empty_typed_tables(spark, sf0001, scratch):
 
 def test_failing_source_is_named(spark, sf0001, scratch):
     landed = os.path.join(scratch, "landed")
-    shutil.copytree(sf0001, landed)
-    os.remove(os.path.join(landed, "noise_levels.parquet"))
+    shutil.copytree(sf0001, landed, ignore=shutil.ignore_patterns("noise_levels.parquet"))
     with pytest.raises(refresh.SourceRefreshError, match="noise"):
         refresh.refresh_sources(spark, landed, os.path.join(scratch, "stored"), ["noise"])
