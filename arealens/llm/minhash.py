@@ -126,21 +126,58 @@ def _comparer(shingle: int, percent: int):
     return compare
 
 
-def _bucket_pairs(buckets: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
+def _exploder(shingle: int):
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for sets in shingle_sets(batch.column("text"), shingle):
+                lengths = np.array([len(s) for s in sets])
+                ids = batch.column("id").take(pa.array(row + np.repeat(np.arange(len(sets)), lengths)))
+                elements = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([ids, elements], names=["id", "element"])
+                row += len(sets)
+
+    return explode
+
+
+def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """(id, own): how many shingles of each text occur in no other text of the table."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    return (
+        texts.select("id", "text")
+        .mapInArrow(_exploder(shingle), f"id {id_type}, element long")
+        .groupBy("element")
+        .agg(F.count("*").alias("texts"), F.min("id").alias("id"))
+        .filter("texts = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _bucket_pairs(buckets: DataFrame, slots: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of members with their bucket's leaders, and the members that led.
 
     All members of a small bucket lead. A large one has at most ``slots`` leaders, those that
-    meet the most others, found by aggregation so that no task holds a whole bucket.
+    meet the most others, found by aggregation so that no task holds a whole bucket. Shingles that
+    only one text has count against both sides of a pair, which rules most hopeless pairs out.
     """
     slot = F.when(F.col("size") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(slots)))
     leaders = (
         buckets.groupBy("bucket", slot.alias("slot"))
-        .agg(F.min(F.struct((-F.col("meets")).alias("meets"), "id", "component")).alias("leader"))
-        .select("bucket", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
+        .agg(F.min(F.struct((-F.col("meets")).alias("meets"), "id", "component", "n_shingles", "own")).alias("leader"))
+        .select(
+            "bucket",
+            F.col("leader.id").alias("leader"),
+            F.col("leader.component").alias("led"),
+            F.col("leader.n_shingles").alias("n_leader"),
+            F.col("leader.own").alias("own_leader"),
+        )
     )
     pairs = (
         buckets.join(leaders, "bucket")
         .filter((F.col("component") != F.col("led")) & ((F.col("size") > SMALL_BUCKET) | (F.col("id") > F.col("leader"))))
+        .filter((F.col("n_shingles") - F.col("own")) * 100 >= (F.col("n_shingles") + F.col("own_leader")) * percent)
+        .filter((F.col("n_leader") - F.col("own_leader")) * 100 >= (F.col("n_leader") + F.col("own")) * percent)
         .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         .distinct()
     )
@@ -198,14 +235,18 @@ def near_duplicates(
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = stored(placed.join(sizes, "bucket").distinct(), "buckets")
     meets = shared.groupBy("id").agg(F.sum("size").alias("meets"))
-    buckets = stored(shared.join(meets, "id").withColumn("component", F.col("id")), "buckets")
+    measured = meets.join(sketches.select("id", "n_shingles").distinct(), "id")
     wanted = small_side(meets.select("id"))
     texts = stored(source.join(wanted, "id").dropDuplicates(["id"]), "texts")
+    crowded = shared.filter(F.col("size") > SMALL_BUCKET).select("id").distinct()
+    own = _own_shingles(texts.join(small_side(crowded), "id"), shingle)
+    measured = measured.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    buckets = stored(shared.join(measured, "id").withColumn("component", F.col("id")), "buckets")
 
     links = classed.filter("id <> class").select(F.col("id").alias("a"), F.col("class").alias("b"))
     found, reached, slots = None, None, 1
     while not buckets.isEmpty():
-        pairs, led = _bucket_pairs(buckets, slots)
+        pairs, led = _bucket_pairs(buckets, slots, percent)
         checked = stored(
             pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
