@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.llm.links import components
@@ -25,6 +26,7 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 STEPS = np.arange(1, 257, dtype=np.uint64) * GOLDEN
 RANK_SHIFT = np.uint64(56)
 SMALL_BUCKET = 32
+PARITY_WORDS = 8
 
 
 def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, places: int) -> np.ndarray:
@@ -49,6 +51,16 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, places:
     return signature
 
 
+def parities(elements: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """For each set, PARITY_WORDS words of bits that say which places hold an odd number of elements.
+
+    What two sets share cancels out, so they differ in at least as many elements as bits.
+    """
+    places = PARITY_WORDS * 64
+    counts = np.bincount(owner * places + (mix(elements) % np.uint64(places)).astype(np.int64), minlength=owners * places)
+    return np.packbits((counts & 1).astype(bool).reshape(owners, places), axis=1).view(np.int64)
+
+
 def shingle_sets(column: pa.Array, shingle: int) -> Iterator[list[np.ndarray]]:
     """For each slice of texts, every text's sorted distinct shingle hashes.
 
@@ -70,15 +82,20 @@ def shingle_sets(column: pa.Array, shingle: int) -> Iterator[list[np.ndarray]]:
         yield out
 
 
+def _lists(parts: list[np.ndarray], width: int) -> pa.Array:
+    flat = np.concatenate(parts) if parts else np.zeros((0, width), np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * width, pa.array(flat.ravel(), pa.int64()))
+
+
 def _sketcher(shingle: int, bands: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, hashes = [], [], []
+            sizes, keys, hashes, parity = [], [], [], []
             for sets in shingle_sets(batch.column("text"), shingle):
                 lengths = np.array([len(s) for s in sets])
-                signature = super_minhash(
-                    np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths), len(sets), bands * rows
-                )
+                elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+                signature = super_minhash(elements, owner, len(sets), bands * rows)
+                parity.append(parities(elements, owner, len(sets)))
                 folded = np.zeros((len(sets), bands), dtype=np.uint64)
                 for row in range(rows):
                     folded = mix(folded * GOLDEN + signature[:, row::rows])
@@ -86,17 +103,15 @@ def _sketcher(shingle: int, bands: int, rows: int):
                 sizes.append(lengths)
                 keys += [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 hashes.append(folded.view(np.int64))
-            flat = np.concatenate(hashes) if hashes else np.zeros((0, bands), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
                     pa.array(keys, pa.binary()),
-                    pa.ListArray.from_arrays(
-                        np.arange(len(flat) + 1, dtype=np.int32) * bands, pa.array(flat.ravel(), pa.int64())
-                    ),
+                    _lists(hashes, bands),
+                    _lists(parity, PARITY_WORDS),
                 ],
-                names=["id", "n_shingles", "set_key", "bands"],
+                names=["id", "n_shingles", "set_key", "bands", "parity"],
             )
 
     return sketch
@@ -126,58 +141,37 @@ def _comparer(shingle: int, percent: int):
     return compare
 
 
-def _exploder(shingle: int):
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = 0
-            for sets in shingle_sets(batch.column("text"), shingle):
-                lengths = np.array([len(s) for s in sets])
-                ids = batch.column("id").take(pa.array(row + np.repeat(np.arange(len(sets)), lengths)))
-                elements = pa.array(np.concatenate(sets).view(np.int64))
-                yield pa.RecordBatch.from_arrays([ids, elements], names=["id", "element"])
-                row += len(sets)
-
-    return explode
-
-
-def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
-    """(id, own): how many shingles of each text occur in no other text of the table."""
-    id_type = texts.schema["id"].dataType.simpleString()
-    return (
-        texts.select("id", "text")
-        .mapInArrow(_exploder(shingle), f"id {id_type}, element long")
-        .groupBy("element")
-        .agg(F.count("*").alias("texts"), F.min("id").alias("id"))
-        .filter("texts = 1")
-        .groupBy("id")
-        .agg(F.count("*").alias("own"))
-    )
+def _most_shared(size_a: Column, parity_a: Column, size_b: Column, parity_b: Column) -> Column:
+    """How many elements two sets can share at most, by their sizes and parity bits (null: by sizes)."""
+    odd = [F.bit_count(F.get(parity_a, F.lit(k)).bitwiseXOR(F.get(parity_b, F.lit(k)))) for k in range(PARITY_WORDS)]
+    differ = F.coalesce(reduce(Column.__add__, odd), F.lit(0))
+    return F.least(size_a, size_b, (size_a + size_b - differ) / 2)
 
 
 def _bucket_pairs(buckets: DataFrame, slots: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of members with their bucket's leaders, and the members that led.
 
     All members of a small bucket lead. A large one has at most ``slots`` leaders, those that
-    meet the most others, found by aggregation so that no task holds a whole bucket. Shingles that
-    only one text has count against both sides of a pair, which rules most hopeless pairs out.
+    meet the most others, found by aggregation so that no task holds a whole bucket. The
+    parity bits of two sets bound their similarity, which rules most hopeless pairs out.
     """
     slot = F.when(F.col("size") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(slots)))
     leaders = (
         buckets.groupBy("bucket", slot.alias("slot"))
-        .agg(F.min(F.struct((-F.col("meets")).alias("meets"), "id", "component", "n_shingles", "own")).alias("leader"))
+        .agg(F.min(F.struct((-F.col("meets")).alias("meets"), "id", "component", "n_shingles", "parity")).alias("leader"))
         .select(
             "bucket",
             F.col("leader.id").alias("leader"),
             F.col("leader.component").alias("led"),
             F.col("leader.n_shingles").alias("n_leader"),
-            F.col("leader.own").alias("own_leader"),
+            F.col("leader.parity").alias("parity_leader"),
         )
     )
+    most_shared = _most_shared(F.col("n_shingles"), F.col("parity"), F.col("n_leader"), F.col("parity_leader"))
     pairs = (
         buckets.join(leaders, "bucket")
         .filter((F.col("component") != F.col("led")) & ((F.col("size") > SMALL_BUCKET) | (F.col("id") > F.col("leader"))))
-        .filter((F.col("n_shingles") - F.col("own")) * 100 >= (F.col("n_shingles") + F.col("own_leader")) * percent)
-        .filter((F.col("n_leader") - F.col("own_leader")) * 100 >= (F.col("n_leader") + F.col("own")) * percent)
+        .filter(most_shared * 100 >= (F.col("n_shingles") + F.col("n_leader") - most_shared) * percent)
         .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         .distinct()
     )
@@ -221,7 +215,7 @@ def near_duplicates(
     id_type = source.schema["id"].dataType.simpleString()
     sketches = stored(
         source.mapInArrow(
-            _sketcher(shingle, bands, rows), f"id {id_type}, n_shingles long, set_key binary, bands array<long>"
+            _sketcher(shingle, bands, rows), f"id {id_type}, n_shingles long, set_key binary, bands array<long>, parity array<long>"
         ),
         "sketches",
     )
@@ -235,13 +229,12 @@ def near_duplicates(
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     shared = stored(placed.join(sizes, "bucket").distinct(), "buckets")
     meets = shared.groupBy("id").agg(F.sum("size").alias("meets"))
-    measured = meets.join(sketches.select("id", "n_shingles").distinct(), "id")
+    measured = meets.join(sketches.select("id", "n_shingles", "parity").dropDuplicates(["id"]), "id")
     wanted = small_side(meets.select("id"))
     texts = stored(source.join(wanted, "id").dropDuplicates(["id"]), "texts")
-    crowded = shared.filter(F.col("size") > SMALL_BUCKET).select("id").distinct()
-    own = _own_shingles(texts.join(small_side(crowded), "id"), shingle)
-    measured = measured.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    buckets = stored(shared.join(measured, "id").withColumn("component", F.col("id")), "buckets")
+    parity = F.when(F.col("size") > SMALL_BUCKET, F.col("parity"))
+    buckets = shared.join(measured, "id").withColumns({"component": F.col("id"), "parity": parity})
+    buckets = stored(buckets, "buckets")
 
     links = classed.filter("id <> class").select(F.col("id").alias("a"), F.col("class").alias("b"))
     found, reached, slots = None, None, 1

@@ -50,17 +50,38 @@ def shingles(text: str | None) -> set:
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_near_duplicates_match_all_pairs(documents):
-    texts = {r[0]: r[1] for r in odd_texts()}
+def all_pairs_result(texts: dict[int, str | None]) -> dict[int, tuple]:
+    """(set size, component, kept) of every text, from comparing each pair."""
     sets = {i: shingles(t) for i, t in texts.items()}
+    links = [
+        (a, b) for a, b in itertools.combinations(sets, 2)
+        if (both := sets[a] | sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(both)
+    ]
     component = {i: i for i in sets}
     for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            both = sets[a] | sets[b]
-            if both and 100 * len(sets[a] & sets[b]) >= 75 * len(both):
-                component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(documents):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(documents).collect()}
-    assert got == {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
+    assert got == all_pairs_result({r[0]: r[1] for r in odd_texts()})
+
+
+def test_near_duplicates_around_the_threshold(spark):
+    """Copies of one text with up to eight words changed: some link with many others, some with none."""
+    base, rng = words(150, 6), np.random.default_rng(6)
+    texts = {}
+    for i in range(240):
+        text = list(base)
+        for at in rng.choice(150, i % 9, replace=False):
+            text[at] = f"edit{i}"
+        texts[i] = " ".join(text)
+    found = minhash.near_duplicates(spark.createDataFrame([(i, t, "en", "") for i, t in texts.items()], SCHEMA))
+    expected = all_pairs_result(texts)
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 200
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
 
 
 def test_near_duplicates_within_a_crowded_bucket(spark):
