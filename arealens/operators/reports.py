@@ -140,9 +140,11 @@ def score_records(scores: DataFrame) -> DataFrame:
     return scores.select("area_code", record.alias("record"))
 
 
-def write_score_records(records: DataFrame, path: str) -> None:
-    """Write the records as JSON-lines files to ``path``, replacing what was there."""
+def store_score_records(records: DataFrame, path: str) -> DataFrame:
+    """Write the records as JSON-lines files to ``path``, replacing what was there, and read them back."""
     records.select("record").write.mode("overwrite").text(path)
+    lines = records.sparkSession.read.text(path)
+    return lines.select(F.get_json_object("value", "$.area_code").alias("area_code"), F.col("value").alias("record"))
 
 
 # DuckDB statements stating what the report queries return, over the score table statement.

@@ -89,7 +89,8 @@ def _blank(c: str) -> Column:
 def conform_schools(register: DataFrame) -> DataFrame:
     """Register rows with typed, stripped fields under the names the school tables use."""
     postcode = strip_ws(_blank("postcode"))
-    return register.select(
+    absent = {c: F.lit(None).cast("string") for c in ("phase_of_education", "establishment_status") if c not in register.columns}
+    return register.withColumns(absent).select(
         F.col("urn").try_cast("bigint").alias("urn"),
         _blank("establishment_name").alias("school_name"),
         _blank("phase_of_education").alias("phase"),
@@ -101,9 +102,15 @@ def conform_schools(register: DataFrame) -> DataFrame:
     )
 
 
-def filter_schools(schools: DataFrame, statuses: list[str] = OPEN_STATUS, phases: list[str] = USUAL_PHASES) -> DataFrame:
-    """Schools whose status and phase contain one of the given words, case ignored."""
-    return schools.where(_contains_any(F.col("status"), statuses) & _contains_any(F.col("phase"), phases))
+def filter_schools(register: DataFrame, statuses: list[str] = OPEN_STATUS, phases: list[str] = USUAL_PHASES) -> DataFrame:
+    """Register rows whose status and phase contain one of the given words, case ignored.
+
+    A register without one of these columns skips its test.
+    """
+    for column, words in (("establishment_status", statuses), ("phase_of_education", phases)):
+        if column in register.columns:
+            register = register.where(_contains_any(F.col(column), words))
+    return register
 
 
 def schools_near_areas(schools: DataFrame, areas: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def refresh_schools(register: DataFrame, ratings: DataFrame, areas: DataFrame) -
     school is not in it); otherwise the register's own rating stays. The "has rows" test is
     an EXISTS subquery evaluated once.
     """
-    near = schools_near_areas(filter_schools(conform_schools(register)), areas)
+    near = schools_near_areas(conform_schools(filter_schools(register)), areas)
     rated = school_ratings(school_centroids(near, areas), ratings)
     return rated.select(
         "urn", "school_name", "phase", "postcode", "postcode_district", "ofsted_rating",

@@ -26,24 +26,23 @@ from arealens.session import fresh_folder
 from arealens.sources import read_table
 
 
-def write_table(df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, out: str, name: str, sort_by: list[str] | None = None) -> DataFrame:
     """Replace ``<out>/<name>`` with ``df`` and return a scan of the written table.
 
-    An empty ``df`` writes an empty table that still carries its schema.
+    With ``sort_by`` each file holds one range of those columns, so that scans filtered by them
+    skip files, and the number of files follows the data. An empty ``df`` writes an empty table
+    that still carries its schema.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{out}/{name}")
-    stored = df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}")
-    return stored.select(*df.columns)
+    rows = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
+    rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}")
 
 
 def refresh_sales(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """Sales detail (partitioned by year for pruning), yearly prices, prices by type, recent sales."""
+    """Sales detail (sorted by year and district for pruning), yearly prices, prices by type, recent sales."""
     detail = write_table(
         sales_ops.refresh_sales(read_table(spark, root, "price_paid"), read_table(spark, root, "areas")),
-        out, "land_registry_transactions", ["year"],
+        out, "land_registry_transactions", ["year", "postcode_district"],
     )
     return {
         "land_registry_transactions": detail,
@@ -161,6 +160,11 @@ class SourceRefreshError(RuntimeError):
     """A source's refresh failed; the message names the source."""
 
 
+def refresh_source(spark: SparkSession, root: str, source: str, out: str | None = None) -> DataFrame:
+    """Refresh one source's tables in ``out`` (a new folder by default) and return its stored detail table."""
+    return next(iter(SOURCES[source](spark, root, out or fresh_folder(spark, source)).values()))
+
+
 def refresh_sources(
     spark: SparkSession, root: str, out: str, sources: list[str] | None = None, concurrent: bool = True
 ) -> DataFrame:

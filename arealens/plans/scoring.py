@@ -129,11 +129,9 @@ def export_weights(overrides: dict[str, object] | None = None) -> dict[str, floa
 def export_scores_json(
     spark: SparkSession, root: str, overrides: dict[str, object] | None = None, path: str | None = None
 ) -> DataFrame:
-    """Every area's score row and radar vector as a JSON record; written to ``path`` when given."""
+    """Every area's score row and radar vector as a JSON record; stored in ``path`` when given."""
     records = rep.score_records(score_areas(spark, root, export_weights(overrides)))
-    if path is not None:
-        rep.write_score_records(records, path)
-    return records
+    return records if path is None else rep.store_score_records(records, path)
 
 
 def area_profiles(spark: SparkSession, root: str) -> DataFrame:

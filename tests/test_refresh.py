@@ -8,7 +8,8 @@ import shutil
 
 import pytest
 
-from arealens.plans import amenities, certificates, incidents, noise, price_index, refresh, sales, schools, transport
+from arealens.plans import amenities, certificates, incidents, noise, price_index, refresh, sales, schools, scoring, transport
+from arealens.sources import read_table
 
 EXPECTED = {
     "land_registry_transactions": sales.refresh_sales,
@@ -68,6 +69,29 @@ def test_empty_input_stores_empty_typed_tables(spark, sf0001, scratch):
     assert "median_price" in yearly.columns and yearly.count() == 0
 
 
+    detail = spark.read.parquet(os.path.join(out, "land_registry_transactions"))
+    assert {"year", "postcode_district"} <= set(detail.columns) and detail.count() == 0
+
+
+def test_a_source_is_replaced_whole(spark, sf0001, scratch):
+    landed, out = os.path.join(scratch, "landed"), os.path.join(scratch, "stored")
+    levels = spark.read.parquet(os.path.join(sf0001, "noise_levels.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "areas.parquet")).write.parquet(os.path.join(landed, "areas.parquet"))
+    for rows in (levels, levels.where("road_lden_db > 53")):
+        rows.write.mode("overwrite").parquet(os.path.join(landed, "noise_levels.parquet"))
+        refresh.refresh_source(spark, landed, "noise", out)
+        stored = spark.read.parquet(os.path.join(out, "noise_data"))
+        expected = sorted(map(str, noise.refresh_noise(spark, landed).collect()))
+        assert sorted(map(str, stored.collect())) == expected and expected
+
+
+def test_score_records_are_stored(spark, sf0001, scratch):
+    stored = scoring.export_scores_json(spark, sf0001, path=os.path.join(scratch, "scores"))
+    files = spark.read.json(os.path.join(scratch, "scores"))
+    codes = {r.area_code for r in read_table(spark, sf0001, "areas").collect()}
+    assert {r.area_code for r in stored.collect()} == {r.area_code for r in files.collect()} == codes
+
+
 def test_failing_source_is_named(spark, sf0001, scratch):
     landed = os.path.join(scratch, "landed")
     shutil.copytree(sf0001, landed, ignore=shutil.ignore_patterns("noise_levels.parquet"))
