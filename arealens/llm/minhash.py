@@ -191,6 +191,11 @@ def _unsettled(buckets: DataFrame, led: DataFrame, reached: DataFrame) -> DataFr
     return rest.join(split.filter("low <> high").select("bucket"), "bucket").select(buckets.columns)
 
 
+def _one_link_each(reached: DataFrame) -> DataFrame:
+    """Components as links from every id to its component's smallest: all that later rounds need."""
+    return reached.filter("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicates(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -237,7 +242,7 @@ def near_duplicates(
     buckets = stored(buckets, "buckets")
 
     links = classed.filter("id <> class").select(F.col("id").alias("a"), F.col("class").alias("b"))
-    found, reached, slots = None, None, 1
+    reached, slots = None, 1
     while not buckets.isEmpty():
         pairs, led = _bucket_pairs(buckets, slots, percent)
         checked = stored(
@@ -248,12 +253,11 @@ def near_duplicates(
             "pairs",
         )
         if reached is None or not checked.isEmpty():
-            found = checked if found is None else found.unionByName(checked)
-            reached = components(found)
+            reached = components(checked if reached is None else checked.unionByName(_one_link_each(reached)))
         buckets = stored(_unsettled(buckets, led, reached), "buckets")
         slots *= 64
-    if found is not None:
-        links = links.unionByName(found)
+    if reached is not None:
+        links = links.unionByName(_one_link_each(reached))
     reached = components(links)
     return (
         sketches.join(reached.withColumnRenamed("component", "component_id"), "id", "left")
