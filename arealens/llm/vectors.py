@@ -43,10 +43,14 @@ def _keyer(passes: int, bits: int):
 
 
 def _neighbours(window: int, least: float):
-    """Compare each row of a sorted partition with the ``window`` rows before it."""
+    """Compare each row of a sorted partition with the ``window`` rows before it.
+
+    A row's link is left out where its nearest linked row has that link too: what the links
+    connect stays the same, and a large group of copies gives few links a row.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, unit, turn = None, None, None
+        ids, unit, turn, near = None, None, None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -63,17 +67,20 @@ def _neighbours(window: int, least: float):
                 unit, rows = (np.pad(m, ((0, 0), (0, wide - m.shape[1]))) for m in (unit, rows))
                 new_ids, rows, new_turn = pa.concat_arrays([ids, new_ids]), np.vstack([unit, rows]), np.concatenate([turn, new_turn])
             old = 0 if ids is None else len(ids)
-            left, right = [], []
+            linked = np.zeros((len(rows), window + 1), dtype=bool)
+            if old:
+                linked[:old] = near
             for gap in range(1, min(window, len(rows) - 1) + 1):
                 first = max(gap, old)
                 close = np.einsum("ij,ij->i", rows[first:], rows[first - gap : len(rows) - gap]) >= least
-                at = np.flatnonzero(close & (new_turn[first:] == new_turn[first - gap : len(rows) - gap])) + first
-                left.append(at)
-                right.append(at - gap)
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays([new_ids.take(pa.array(a)), new_ids.take(pa.array(b))], names=["a", "b"])
-            ids, unit, turn = new_ids[-window:], rows[-window:], new_turn[-window:]
+                linked[first:, gap] = close & (new_turn[first:] == new_turn[first - gap : len(rows) - gap])
+            at, gaps = np.nonzero(linked[old:])
+            at += old
+            nearest = linked.argmax(axis=1)[at]
+            needed = ~linked[at - nearest, gaps - nearest]
+            a, b = at[needed], (at - gaps)[needed]
+            yield pa.RecordBatch.from_arrays([new_ids.take(pa.array(a)), new_ids.take(pa.array(b))], names=["a", "b"])
+            ids, unit, turn, near = new_ids[-window:], rows[-window:], new_turn[-window:], linked[-window:]
 
     return compare
 
