@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from arealens.llm.links import components
 from arealens.llm.stages import small_side, stored
-from arealens.llm.textbytes import GOLDEN, Words, mix, slices
+from arealens.llm.textbytes import GOLDEN, Words, batch_parts, mix, slices
 
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 STEPS = np.arange(1, 257, dtype=np.uint64) * GOLDEN
 RANK_SHIFT = np.uint64(56)
+RUN = 1 << 16
 SMALL_BUCKET = 32
 PARITY_WORDS = 8
 
@@ -33,8 +34,17 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, places:
     """Signatures (owners x places) of sets given as element hashes with their owner's number.
 
     ``places`` is at most 256. An owner without elements keeps the largest value throughout.
+    Elements are taken in runs of ``RUN``, so a very long text needs no more memory than a short one.
     """
     signature = np.full((owners, places), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for start in range(0, len(elements), RUN):
+        _offer(signature, elements[start : start + RUN], owner[start : start + RUN])
+    return signature
+
+
+def _offer(signature: np.ndarray, elements: np.ndarray, owner: np.ndarray) -> None:
+    """Lower the signature's places to what ``elements`` offer."""
+    places = signature.shape[1]
     order = np.tile(np.arange(places, dtype=np.uint8), (len(elements), 1))
     live = np.arange(len(elements))
     for rank in range(places):
@@ -48,7 +58,6 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int, places:
         if open_owner is None or not open_owner[owner[live]].any():
             break
         live = live[open_owner[owner[live]]]
-    return signature
 
 
 def parities(elements: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
@@ -124,7 +133,7 @@ def _comparer(shingle: int, percent: int):
         return [s for part in shingle_sets(texts, shingle) for s in part], number
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_parts(whole, ["text_a", "text_b"])):
             left, a = sets_of(batch.column("text_a"), batch.column("a"))
             right, b = sets_of(batch.column("text_b"), batch.column("b"))
             linked = np.zeros(batch.num_rows, dtype=bool)
