@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -74,17 +73,6 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         row = stop
 
 
-def batch_parts(batch: pa.RecordBatch, texts: list[str], limit: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of rows of ``batch`` whose ``texts`` columns hold about ``limit`` bytes together, at least a row each."""
-    sizes = sum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for name in texts)
-    ends = np.cumsum(sizes)
-    row = 0
-    while row < batch.num_rows:
-        stop = max(int(np.searchsorted(ends, ends[row] - sizes[row] + limit, side="right")), row + 1)
-        yield batch.slice(row, stop - row)
-        row = stop
-
-
 class Words:
     """The words of a slice: byte spans, the text each belongs to, and 64-bit hashes.
 
