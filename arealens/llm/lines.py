@@ -40,22 +40,38 @@ def _doubled(lines: Column, levels: int) -> Column:
 
 
 def _runs(doubled: Column, levels: int, min_chars: int) -> Column:
-    """(first, count, name) of the shortest run of at least ``min_chars`` from every line on."""
+    """(first, count, name) of the shortest run of at least ``min_chars`` from every line on and up to every line.
+
+    Together they cover every longer run: a line near its end, with too little text after it,
+    lies in the run that ends where the longer one does.
+    """
+    single = F.element_at(doubled, 1)
+
+    def reach(start: Column, forward: bool) -> Column:
+        """The line with which the text from ``start`` on, or back, gets long enough, and the size before it."""
 
-    def shortest(first: Column) -> Column:
         def jump(state: Column, level: Column) -> Column:
-            block = F.get(F.element_at(doubled, level + 1), state["at"])["size"]
-            fits = F.coalesce(state["size"] + block < min_chars, F.lit(False))
             step = F.call_function("shiftleft", F.lit(1), level)
+            block = F.get(F.element_at(doubled, level + 1), state["at"] if forward else state["at"] - step + 1)["size"]
+            fits = F.coalesce(state["size"] + block < min_chars, F.lit(False))
             return F.struct(
-                F.when(fits, state["at"] + step).otherwise(state["at"]).alias("at"),
+                F.when(fits, state["at"] + (step if forward else -step)).otherwise(state["at"]).alias("at"),
                 F.when(fits, state["size"] + block).otherwise(state["size"]).alias("size"),
             )
 
-        start = F.struct(first.alias("at"), F.lit(0).cast("long").alias("size"))
-        end = F.aggregate(F.array(*[F.lit(k) for k in reversed(range(levels + 1))]), start, jump)
+        begin = F.struct(start.alias("at"), F.lit(0).cast("long").alias("size"))
+        return F.aggregate(F.array(*[F.lit(k) for k in reversed(range(levels + 1))]), begin, jump)
+
+    def onward(first: Column) -> Column:
+        end = reach(first, True)
         return F.struct(first.alias("first"), end["at"].alias("last"), end["size"].alias("size"))
 
+    def back(last: Column) -> Column:
+        """Its size leaves out the last line: if that is enough text, no run from a line on ends here."""
+        end = reach(last, False)
+        size = end["size"] + F.get(single, end["at"])["size"] - F.get(single, last)["size"]
+        return F.struct(end["at"].alias("first"), last.alias("last"), size.alias("size"))
+
     def named(run: Column) -> Column:
         count = run["last"] - run["first"] + 1
         level = F.floor(F.log2(count)).cast("int")
@@ -67,12 +83,12 @@ def _runs(doubled: Column, levels: int, min_chars: int) -> Column:
             F.xxhash64(count, F.get(names, run["first"])["name"], F.get(names, tail)["name"]).alias("name"),
         )
 
-    single = F.element_at(doubled, 1)
     positions = F.when(F.size(single) > 0, F.sequence(F.lit(0), F.size(single) - 1))
-    whole = F.filter(
-        F.transform(positions, shortest), lambda run: run["size"] + F.get(single, run["last"])["size"] >= min_chars
+    from_line = F.filter(
+        F.transform(positions, onward), lambda run: run["size"] + F.get(single, run["last"])["size"] >= min_chars
     )
-    return F.transform(whole, named)
+    to_line = F.filter(F.transform(positions, back), lambda run: run["size"] >= min_chars)
+    return F.transform(F.concat(from_line, to_line), named)
 
 
 def without_repeated_lines(

@@ -144,6 +144,27 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert got == {1: rows[0][1], 2: f"{short}\nnew", 3: rows[2][1], 4: f"y\n{short}", 5: None, 6: ""}
 
 
+def test_repeated_runs_go_whole(spark):
+    """Every line of every later copy goes, also short lines after a long one."""
+    rng = np.random.default_rng(8)
+    pool = ["", "a", "short line of text", "b" * 60, "c" * 99, "d" * 120, "e" * 120]
+    texts = ["d" * 120 + "\n" + "f" * 20] * 2 + ["\n".join(rng.choice(pool, rng.integers(1, 9))) for _ in range(40)]
+    seen, want = set(), {}
+    for doc, text in enumerate(texts):
+        split, gone = text.split("\n"), set()
+        for first in range(len(split)):
+            for last in range(first, len(split)):
+                run = tuple(split[first : last + 1])
+                if sum(map(len, run)) + len(run) >= 100:
+                    if run in seen:
+                        gone.update(range(first, last + 1))
+                    seen.add(run)
+        want[doc] = "\n".join(line for k, line in enumerate(split) if k not in gone)
+    table = spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(table, drop_emptied=False).collect()}
+    assert got == want and got[1] == ""
+
+
 def test_longest_conversations_stay(spark):
     """Made-up chat turns; conversation 1 opens 2, 3 equals 2, and 4 differs from the start."""
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (4, 0, "user", "hey"), (4, 1, None, None),
