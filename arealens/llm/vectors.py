@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from arealens.llm.links import components
 from arealens.llm.stages import stored
 
 BLOCK = 2048
+PROBES = 256
+BINS = 200
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -23,6 +26,43 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def passes_needed(vectors: DataFrame, cosine: float, window: int, missed: float = 0.01) -> tuple[int, int]:
+    """(passes, depth) after which a pair with just ``cosine`` has met, but for a share of ``missed``.
+
+    Two vectors agree in a projection's sign with a chance that falls with their angle. Probes from
+    all over the table are compared with every vector. This tells how many signs, the depth, it takes
+    until no more than half a ``window`` of unlinked vectors agree with a probe; a near vector that
+    agrees in as many lies in the window. The most crowded probe decides.
+    """
+    probes = [np.array(r["vector"]) for r in vectors.orderBy(F.xxhash64("id")).select("vector").limit(PROBES).collect()]
+    probes = [v / np.linalg.norm(v) for v in probes]
+
+    def crowd(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((len(probes), BINS + 1), dtype=np.int64)
+        for batch in batches:
+            sizes = np.array([len(v) for v in batch.column("vector")])
+            for size in np.unique(sizes):
+                unit = _matrix(batch.column("vector").take(pa.array(np.flatnonzero(sizes == size))))
+                for k, probe in enumerate(probes):
+                    if len(probe) == size:
+                        near = unit @ probe
+                        agree = 1 - np.arccos(np.clip(near[near < cosine], -1, 1)) / np.pi
+                        seen[k] += np.bincount(np.ceil(agree * BINS).astype(np.int64), minlength=BINS + 1)
+        at, agree = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(agree), pa.array(seen[at, agree])], names=["probe", "agree", "n"])
+
+    found = vectors.select("vector").mapInArrow(crowd, "probe long, agree long, n long")
+    seen = np.zeros((len(probes) + 1, BINS + 1))
+    for r in found.groupBy("probe", "agree").agg(F.sum("n").alias("n")).collect():
+        seen[r["probe"], r["agree"]] = r["n"]
+    linked = 1 - math.acos(cosine) / math.pi
+    chances = np.minimum(np.arange(BINS + 1) / BINS, linked)
+    depth = 0
+    while (seen @ chances**depth).max() > window / 2:
+        depth += 1
+    return math.ceil(math.log(missed) / math.log1p(-min(linked**depth, 1 - missed))), depth
+
+
 def _keyer(passes: int, bits: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -32,9 +72,9 @@ def _keyer(passes: int, bits: int):
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 unit = _matrix(part.column("vector"))
-                planes = np.random.default_rng(size).standard_normal((unit.shape[1], passes * bits))
-                above = (unit @ planes > 0).reshape(len(unit), passes, bits)
-                packed = np.packbits(above, axis=2).reshape(len(unit) * passes, -1)
+                rng = np.random.default_rng(size)
+                turns = [np.packbits(unit @ rng.standard_normal((unit.shape[1], bits)) > 0, axis=1) for _ in range(passes)]
+                packed = np.stack(turns, axis=1).reshape(len(unit) * passes, -1)
                 flat = pa.array([size.item().to_bytes(4, "big") + row.tobytes() for row in packed], pa.binary())
                 order = pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * passes, flat)
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("vector"), order], names=["id", "vector", "keys"])
@@ -114,7 +154,8 @@ def near_duplicates(
     """Group vectors that have a cosine of ``cosine`` or more.
 
     Each pass sorts all vectors by the signs of ``bits`` random projections and compares every one
-    with the ``window`` before it, so near vectors meet in some pass. Their links, united over all
+    with the ``window`` before it, so near vectors meet in some pass. There are at least ``passes``, and more
+    of them, with more signs, the more crowded the table is. Their links, united over all
     passes, give the components. Within a component every vector is then compared with all others in
     blocks, which finds the links that no window held and emits counts, not pairs.
 
@@ -132,6 +173,8 @@ def near_duplicates(
     classes = stored(named.groupBy("same").agg(F.min("id").alias("class"), F.count("*").alias("copies")), "classes")
     members = stored(named.join(classes, "same").select("id", "class", "copies", F.when(F.col("id") == F.col("class"), F.col("vector")).alias("vector")), "members")
     distinct = members.filter("vector is not null").select("id", "vector")
+    needed, depth = passes_needed(distinct, cosine, window)
+    passes, bits = max(passes, needed), max(bits, depth)
     keyed = distinct.mapInArrow(_keyer(passes, bits), f"id {id_type}, vector array<double>, keys array<binary>")
     ordered = keyed.select("id", "vector", F.posexplode("keys").alias("turn", "key")).repartitionByRange("turn", "key")
     found = stored(

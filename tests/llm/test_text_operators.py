@@ -264,6 +264,28 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()} == want
 
 
+def test_near_pairs_in_a_crowded_topic_meet(spark):
+    """Isolated pairs at cosine 0.955 among vectors that all have cosines near 0.8 to each other."""
+    rng = np.random.default_rng(9)
+    size, pairs, width = 20_000, 200, 64
+
+    def across(to: np.ndarray) -> np.ndarray:
+        other = rng.standard_normal(to.shape)
+        other -= (other * to).sum(axis=1, keepdims=True) * to
+        return other / np.linalg.norm(other, axis=1, keepdims=True)
+
+    topic = np.tile(np.eye(1, width), (size, 1))
+    crowd = np.sqrt(0.8) * topic + np.sqrt(0.2) * across(topic)
+    near = 0.955 * crowd[:pairs] + np.sqrt(1 - 0.955**2) * across(crowd[:pairs])
+    unit = np.vstack([crowd, near])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    want = (unit[size:] @ unit.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).filter(F.col("vec_id") >= size).collect()}
+    found = sum(got[size + k] for k in range(pairs))
+    print("links found", found, "of", want.sum())
+    assert want.sum() >= pairs and found >= 0.97 * want.sum()
+
+
 def test_empty_tables(spark, documents, empty):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert minhash.near_duplicates(empty).count() == 0
