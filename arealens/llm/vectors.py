@@ -125,6 +125,11 @@ def _neighbours(window: int, least: float):
     return compare
 
 
+def bundles(linked: int) -> int:
+    """Over how many groups to spread components of one block, so that a group has about half a block of rows."""
+    return max(997, math.ceil(2 * linked / BLOCK))
+
+
 def _counter(least: float):
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = rows[rows["asks"]], rows[~rows["asks"]]
@@ -196,7 +201,7 @@ def near_duplicates(
             F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
         )
     )
-    bundle = F.when(F.col("blocks") > 1, F.xxhash64("part")).otherwise(F.pmod(F.xxhash64("part"), F.lit(997))).alias("bundle")
+    bundle = F.when(F.col("blocks") > 1, F.xxhash64("part")).otherwise(F.pmod(F.xxhash64("part"), F.lit(bundles(groups.count())))).alias("bundle")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = grouped.select("id", "vector", "copies", "part", bundle, "block", others.alias("other"))
     asking = spread.withColumn("asks", F.lit(True))

@@ -286,6 +286,10 @@ def test_near_pairs_in_a_crowded_topic_meet(spark):
     assert want.sum() >= pairs and found >= 0.97 * want.sum()
 
 
+def test_groups_of_small_components_stay_bounded():
+    assert all(linked / vectors.bundles(linked) <= vectors.BLOCK / 2 for linked in (0, 5_000, 10_000_000, 10**10))
+
+
 def test_empty_tables(spark, documents, empty):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert minhash.near_duplicates(empty).count() == 0
