@@ -53,14 +53,14 @@ def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int =
     solver pass over them, so cleaning runs once rather than once per pass.
 
     The one-hot place features are sparse, so the fit scales with the number of sales,
-    and L2 regularisation shrinks rarely seen sectors towards their district. Each L-BFGS
-    iteration is one pass over the training rows; 30 reach the accuracy of a full solve.
+    and L2 regularisation shrinks rarely seen sectors towards their district. L-BFGS
+    is the solver at every size. Each iteration is one pass over the training rows; 30 reach the accuracy of a full solve.
     """
     stages, vectors = _indexed(PRICE_CATEGORIES)
     assembler = VectorAssembler(inputCols=[*vectors, "_t"], outputCol="_features")
     lr = LinearRegression(featuresCol="_features", labelCol="_log_price", regParam=reg, elasticNetParam=0.0,
-                          maxIter=iterations, predictionCol="_log_pred")
-    rows = _sale_time(_categorical_inputs(train, PRICE_CATEGORIES)).withColumn("_log_price", F.log(F.col("price")))
+                          solver="l-bfgs", maxIter=iterations, predictionCol="_log_pred")
+    rows = _sale_time(_categorical_inputs(train, PRICE_CATEGORIES)).withColumn("_log_price", F.log(F.greatest("price", F.lit(1))))
     rows = rows.select(*[f"_{c}" for c in PRICE_CATEGORIES], "_t", "_log_price").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[*stages, assembler, lr]).fit(rows)
@@ -70,7 +70,7 @@ def fit_sale_price_model(train: DataFrame, reg: float = 0.01, iterations: int =
 
 def predict_sale_price(sales: DataFrame, cutoff: dt.date = PRICE_CUTOFF) -> DataFrame:
     """Fit on priced sales before ``cutoff`` and predict every priced sale of its year onwards."""
-    priced = sales.where(F.col("price").isNotNull() & (F.col("price") > 0) & F.col("date").isNotNull())
+    priced = sales.where(F.col("price").isNotNull() & F.col("date").isNotNull())
     train = priced.where(F.col("date") < F.lit(cutoff))
     test = sales.where(F.col("price").isNotNull() & (F.col("year") == cutoff.year))
     model = fit_sale_price_model(train)

@@ -76,6 +76,18 @@ def test_clusters_are_a_lloyd_fixed_point(spark, odd_profiles):
             assert assigned[f"A{i}"] == assigned[f"A{j}"]
 
 
+def test_sale_price_model_learns_from_every_price_with_one_solver(spark, sf0001, monkeypatch):
+    sales = sales_ops.clean_sales(read_table(spark, sf0001, "price_paid")).limit(300)
+    free = sales.withColumn("price", F.lit(0).cast(sales.schema["price"].dataType))
+    seen = []
+    fit = models.fit_sale_price_model
+    monkeypatch.setattr(models, "fit_sale_price_model", lambda train: seen.append((train, fit(train))) or seen[0][1])
+    models.predict_sale_price(sales.unionByName(free))
+    train, model = seen[0]
+    assert train.filter("price = 0").count() > 0
+    assert model.stages[-1].getSolver() == "l-bfgs"
+
+
 def test_sale_price_model_beats_last_year_medians(spark, sf001):
     sales = sales_ops.refresh_sales(read_table(spark, sf001, "price_paid"), read_table(spark, sf001, "areas"))
     actual = sales.where((F.col("year") == 2024) & F.col("price").isNotNull())
