@@ -15,6 +15,7 @@ from arealens.llm import (
     quality,
     repeats,
     toxicity,
+    trie,
     vectors,
 )
 
@@ -107,3 +108,12 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The perplexity of every document under a model of those labelled good, and the verdict."""
     return quality.classify(_table(spark, root, "documents"), _table(spark, root, "labels").filter("quality = 1"))
+
+
+def conversation_prefixes(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every prefix that conversations share or end with, and a digest of those that end there."""
+    tree = trie.prefix_trie(conversations, ids)
+    return tree.nodes.join(trie.end_digests(tree.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
