@@ -11,6 +11,7 @@ from arealens.llm import (
     language,
     lines,
     minhash,
+    negatives,
     pieces,
     quality,
     repeats,
@@ -117,3 +118,8 @@ def conversation_prefixes(conversations: DataFrame, ids: DataFrame) -> DataFrame
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
