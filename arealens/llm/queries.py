@@ -9,6 +9,7 @@ from arealens.llm import (
     chat,
     decontamination,
     language,
+    licenses,
     lines,
     minhash,
     negatives,
@@ -123,3 +124,23 @@ def conversation_prefixes(conversations: DataFrame, ids: DataFrame) -> DataFrame
 def hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth vector."""
     return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+# Wordings whose exact places are counted apart.
+COUNTED_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License labels of every document, and where the three most common wordings stand word for word."""
+    found = licenses.license_notices(_table(spark, root, "documents").select("doc_id", "text"))
+    exact = F.filter("found", lambda f: (f["errors"] == 0) & f["notice"].isin(COUNTED_NOTICES))
+    return found.withColumn("exact", exact).select(
+        "row.doc_id",
+        "n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min("exact.word").alias("first_word"),
+        F.array_max("exact.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("exact.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("found.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
+    )
