@@ -27,6 +27,7 @@ STEPS = np.arange(1, 257, dtype=np.uint64) * GOLDEN
 RANK_SHIFT = np.uint64(56)
 RUN = 1 << 16
 SMALL_BUCKET = 32
+PART = 1024
 PARITY_WORDS = 8
 
 
@@ -126,30 +127,44 @@ def _sketcher(shingle: int, bands: int, rows: int):
     return sketch
 
 
-def _comparer(shingle: int, percent: int):
-    def sets_of(column: pa.Array, ids: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        _, first, number = np.unique(ids.to_numpy(zero_copy_only=False), return_index=True, return_inverse=True)
-        texts = column.take(pa.array(first))
-        return [s for part in shingle_sets(texts, shingle) for s in part], number
+def _comparer(percent: int, shingle: int):
+    """Compare each leader's text, which comes first, with those of the members that follow it.
+
+    Only the leader's set and those of one slice of texts are in memory at a time.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
         for batch in batches:
-            left, a = sets_of(batch.column("text_a"), batch.column("a"))
-            right, b = sets_of(batch.column("text_b"), batch.column("b"))
-            linked = np.zeros(batch.num_rows, dtype=bool)
-            for n, (i, j) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-                one, two = left[i], right[j]
-                both = np.concatenate((one, two))
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked[n] = 100 * shared >= percent * (len(both) - shared)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(
-                pa.array(linked)
-            )
+            leads = batch.column("id").is_null().to_numpy(zero_copy_only=False)
+            linked, row = np.zeros(batch.num_rows, dtype=bool), 0
+            for sets in shingle_sets(batch.column("text"), shingle):
+                for row, found in enumerate(sets, row):
+                    if leads[row]:
+                        own = found
+                        continue
+                    both = np.concatenate((own, found))
+                    both.sort()
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    linked[row] = 100 * shared >= percent * (len(both) - shared)
+                row += 1
+            yield pa.RecordBatch.from_arrays([batch.column("leader"), batch.column("id")], names=["a", "b"]).filter(pa.array(linked))
 
     return compare
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (leader, id, part) whose full sets overlap enough, as (a, b).
+
+    A leader's text travels once for each part of its members, not once for each member.
+    """
+    leads = pairs.select("leader", "part").distinct()
+    said = leads.join(texts.withColumnRenamed("id", "leader"), "leader").withColumn("id", F.lit(None).cast(pairs.schema["id"].dataType))
+    line = said.unionByName(pairs.join(texts, "id")).repartition("leader", "part").sortWithinPartitions("leader", "part", F.asc_nulls_first("id"))
+    kind = pairs.schema["id"].dataType.simpleString()
+    return line.select("leader", "id", "text").mapInArrow(_comparer(percent, shingle), f"a {kind}, b {kind}")
+
+
 def _most_shared(size_a: Column, parity_a: Column, size_b: Column, parity_b: Column) -> Column:
     """How many elements two sets can share at most, by their sizes and parity bits (null: by sizes)."""
     odd = [F.bit_count(F.get(parity_a, F.lit(k)).bitwiseXOR(F.get(parity_b, F.lit(k)))) for k in range(PARITY_WORDS)]
@@ -158,11 +173,12 @@ def _most_shared(size_a: Column, parity_a: Column, size_b: Column, parity_b: Col
 
 
 def _bucket_pairs(buckets: DataFrame, slots: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members with their bucket's leaders, and the members that led.
+    """Members with their bucket's leaders (leader, id, part), and the members that led.
 
     All members of a small bucket lead. A large one has at most ``slots`` leaders, those that
     meet the most others, found by aggregation so that no task holds a whole bucket. The
-    parity bits of two sets bound their similarity, which rules most hopeless pairs out.
+    parity bits of two sets bound their similarity, which rules most hopeless pairs out. A leader's
+    members are dealt over parts of about ``PART``.
     """
     slot = F.when(F.col("size") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(slots)))
     leaders = (
@@ -181,8 +197,8 @@ def _bucket_pairs(buckets: DataFrame, slots: int, percent: int) -> tuple[DataFra
         buckets.join(leaders, "bucket")
         .filter((F.col("component") != F.col("led")) & ((F.col("size") > SMALL_BUCKET) | (F.col("id") > F.col("leader"))))
         .filter(most_shared * 100 >= (F.col("n_shingles") + F.col("n_leader") - most_shared) * percent)
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
+        .groupBy("leader", "id")
+        .agg(F.max(F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / PART))).alias("part"))
     )
     return pairs, leaders.select("bucket", F.col("leader").alias("id"))
 
@@ -254,13 +270,7 @@ def near_duplicates(
     reached, slots = None, 1
     while not buckets.isEmpty():
         pairs, led = _bucket_pairs(buckets, slots, percent)
-        checked = stored(
-            pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_comparer(shingle, percent), f"a {id_type}, b {id_type}"),
-            "pairs",
-        )
+        checked = stored(_linked(stored(pairs, "pairs"), texts, shingle, percent), "links")
         if reached is None or not checked.isEmpty():
             reached = components(checked if reached is None else checked.unionByName(_one_link_each(reached)))
         buckets = stored(_unsettled(buckets, led, reached), "buckets")
