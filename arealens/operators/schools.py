@@ -86,11 +86,12 @@ def _blank(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
-def conform_schools(register: DataFrame) -> DataFrame:
-    """Register rows with typed, stripped fields under the names the school tables use."""
+def conform_schools(register: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Register rows with typed, stripped fields under the names the school tables use, after ``carried`` columns."""
     postcode = strip_ws(_blank("postcode"))
     absent = {c: F.lit(None).cast("string") for c in ("phase_of_education", "establishment_status") if c not in register.columns}
     return register.withColumns(absent).select(
+        *(carried or []),
         F.col("urn").try_cast("bigint").alias("urn"),
         _blank("establishment_name").alias("school_name"),
         _blank("phase_of_education").alias("phase"),
@@ -113,6 +114,23 @@ def filter_schools(register: DataFrame, statuses: list[str] = OPEN_STATUS, phase
     return register
 
 
+def released_schools(register: DataFrame, areas: DataFrame) -> DataFrame:
+    """Open schools of the usual phases near listed areas, release by release, with each release's own rating.
+
+    ``register`` has a ``release`` column and says per row whether its release has a status and a phase
+    column (``has_status``, ``has_phase``); without one, that test is skipped.
+    """
+    kept = register.where(
+        (~F.col("has_status") | _contains_any(F.col("establishment_status"), OPEN_STATUS))
+        & (~F.col("has_phase") | _contains_any(F.col("phase_of_education"), USUAL_PHASES))
+    )
+    placed = school_centroids(schools_near_areas(conform_schools(kept, ["release"]), areas), areas)
+    return placed.select(
+        "release", "urn", "school_name", "phase", "postcode", "postcode_district",
+        F.col("register_rating").alias("ofsted_rating"), "num_pupils", "lat", "lng",
+    )
+
+
 def schools_near_areas(schools: DataFrame, areas: DataFrame) -> DataFrame:
     """Semi-join on the listed and neighbouring district codes (a small, bounded table)."""
     return schools.join(nearby_district_codes(areas), "postcode_district", "left_semi")

@@ -40,9 +40,13 @@ def write_table(df: DataFrame, out: str, name: str, sort_by: list[str] | None =
 
 def refresh_sales(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Sales detail (sorted by year and district for pruning), yearly prices, prices by type, recent sales."""
+    return store_sales(read_table(spark, root, "price_paid"), read_table(spark, root, "areas"), out)
+
+
+def store_sales(records: DataFrame, areas: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Clean sale records of listed areas and store them with their summaries."""
     detail = write_table(
-        sales_ops.refresh_sales(read_table(spark, root, "price_paid"), read_table(spark, root, "areas")),
-        out, "land_registry_transactions", ["year", "postcode_district"],
+        sales_ops.refresh_sales(records, areas), out, "land_registry_transactions", ["year", "postcode_district"]
     )
     return {
         "land_registry_transactions": detail,

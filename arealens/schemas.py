@@ -86,6 +86,8 @@ PRICE_INDEX = ddl(
     "c1 string, c2 string, c3 string, c4 string, c5 string, c6 string"
 )
 
+LANDED_LINES = ddl("file_name string, line_ord bigint, line string")
+
 INPUTS: dict[str, str] = {
     "areas": AREAS,
     "price_paid": PRICE_PAID,
@@ -99,6 +101,7 @@ INPUTS: dict[str, str] = {
     "journeys": JOURNEYS,
     "noise_levels": NOISE_LEVELS,
     "price_index": PRICE_INDEX,
+    "landed_lines": LANDED_LINES,
 }
 
 # Cleaned national or in-area sales, the shape of every sales detail table.
