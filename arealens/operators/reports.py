@@ -103,6 +103,12 @@ def best_per_metric(scores: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def ranked_metrics(scores: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``best_per_metric`` with every chosen area's rank over all areas."""
+    ranks = scores.select("area_code", "rank")
+    return best_per_metric(scores, chosen).join(ranks, "area_code").select("metric", "area_code", "rank", "value", "is_best")
+
+
 def radar_vectors(scores: DataFrame) -> DataFrame:
     """Seven dimension scores per area as an ordered vector with labels."""
     return scores.select(

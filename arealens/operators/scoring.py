@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions import round_half_even
+from arealens.functions import lenient_double, round_half_even
 from arealens.operators.amenities import TOTAL_AMENITIES_SQL
 from arealens.operators.incidents import INCIDENT_TOTALS_SQL
 from arealens.operators.noise import REFRESH_NOISE_SQL
@@ -198,9 +198,8 @@ def score_areas(features: DataFrame, weights: dict[str, float] | None = None) ->
 
 def parse_weight(text: Column, default: float) -> Column:
     """A weight given as text: NULL, blank, non-numeric or non-finite text keeps the default."""
-    x = F.trim(text).try_cast("double")
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(math.inf))
-    return F.when(finite, x).otherwise(F.lit(default))
+    x = lenient_double(text)
+    return F.when(F.abs(x) != F.lit(math.inf), x).otherwise(F.lit(default))
 
 
 def scenario_weights(scenarios: DataFrame, normalise: bool = False) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from arealens.functions.numbers import NUMBER_TEXT
 
 from arealens.operators import amenities as amen_ops
 from arealens.operators import incidents as inc_ops
@@ -12,7 +20,10 @@ from arealens.operators import sales as sales_ops
 from arealens.operators import schools as school_ops
 from arealens.operators import scoring as ops
 from arealens.operators import transport as tr_ops
+from arealens.plans.refresh import SOURCES, write_table
+from arealens.session import fresh_folder
 from arealens.sources import read_table
+from arealens.sources.tables import read_table_or_empty, union_batches
 
 
 def _details(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -37,26 +48,110 @@ def _details(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _features(d: dict[str, DataFrame]) -> DataFrame:
+# The stored tables that scores are made of, and the columns they take from them.
+SCORED_TABLES = {
+    "land_registry_yearly_prices": "postcode_district string, year bigint, median_price double",
+    "schools_area_scores": "postcode_district string, avg_ofsted double, total_schools bigint",
+    "crime_totals": "area_code string, total_crimes bigint",
+    "transport_station_counts": "area_code string, stations_2km bigint",
+    "transport_journeys": "area_code string, avg_duration_min bigint",
+    "amenities_counts": "area_code string, category string, count bigint",
+    "noise_data": "area_code string, road_lden_db double, rail_lden_db double, air_lden_db double",
+}
+
+
+def stored_features(spark: SparkSession, areas: DataFrame, stored: str) -> DataFrame:
+    """Every listed area with its raw figures from the summaries stored in a folder.
+
+    A source that has no stored table yet counts as empty.
+    """
+    t = {name: read_table_or_empty(spark, f"{stored}/{name}", schema) for name, schema in SCORED_TABLES.items()}
     return ops.area_features(
-        d["areas"],
-        sales_ops.latest_price(sales_ops.yearly_prices(d["sales"])),
-        school_ops.school_area_stats(d["schools"]),
-        inc_ops.incident_totals(d["incidents"]),
-        tr_ops.station_band_counts(d["pairs"], d["areas"]),
-        tr_ops.mean_commute(tr_ops.journey_stats(d["pairs"], d["journeys"])),
-        amen_ops.total_amenities(amen_ops.amenity_counts(d["amenities"])),
-        d["noise"],
+        areas,
+        sales_ops.latest_price(t["land_registry_yearly_prices"]),
+        t["schools_area_scores"],
+        t["crime_totals"],
+        t["transport_station_counts"],
+        tr_ops.mean_commute(t["transport_journeys"]),
+        amen_ops.total_amenities(t["amenities_counts"]),
+        t["noise_data"],
     )
 
 
+def _store_summaries(d: dict[str, DataFrame], out: str) -> None:
+    """Store the summaries that scores need, and nothing else, from the sources' detail rows.
+
+    Each landed table is read once. The sources don't depend on each other, so their jobs run side by side.
+    """
+
+    def store(name: str, summary: DataFrame) -> None:
+        write_table(summary.select(*StructType.fromDDL(SCORED_TABLES[name]).names), out, name)
+
+    def transport() -> None:
+        pairs = write_table(d["pairs"].select("area_code", "area_name", "station_id", "distance_km"), out, "area_stations")
+        store("transport_station_counts", tr_ops.station_band_counts(pairs, d["areas"]))
+        store("transport_journeys", tr_ops.journey_stats(pairs, d["journeys"]))
+
+    jobs = [
+        lambda: store("land_registry_yearly_prices", sales_ops.yearly_prices(d["sales"])),
+        lambda: store("crime_totals", inc_ops.incident_totals(d["incidents"])),
+        lambda: store("amenities_counts", amen_ops.amenity_counts(d["amenities"])),
+        transport,
+        lambda: store("schools_area_scores", school_ops.school_area_stats(d["schools"])),
+        lambda: store("noise_data", d["noise"]),
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+
+
+def _features(spark: SparkSession, d: dict[str, DataFrame]) -> DataFrame:
+    out = fresh_folder(spark, "summaries")
+    _store_summaries(d, out)
+    return stored_features(spark, d["areas"], out)
+
+
 def area_features(spark: SparkSession, root: str) -> DataFrame:
-    """Every listed area with its raw figures from the eight source summaries.
+    """Every listed area with its raw figures, summarised from the landed tables.
 
-    Each landed table is scanned once in the plan and each shared intermediate (the
-    area-station pairs feed both the band counts and the journey times) is built once.
+    The summaries, a few rows per area, are stored first, so that what is built on them reads no landed table again.
     """
-    return _features(_details(spark, root))
+    return _features(spark, _details(spark, root))
+
+
+def score_stored_areas(spark: SparkSession, root: str, stored: str, weights: dict[str, float] | None = None) -> DataFrame:
+    """The score table from the tables that refreshes have stored in ``stored``; missing ones count as empty."""
+    return ops.score_areas(stored_features(spark, read_table(spark, root, "areas"), stored), weights).drop("area_ord")
+
+
+# The order in which sources are refreshed one after another, by the name shown for each.
+REFRESH_STEPS = {
+    "land_registry": "sales",
+    "epc": "certificates",
+    "ons_hpi": "price_index",
+    "crime": "incidents",
+    "schools": "schools",
+    "amenities": "amenities",
+    "transport": "transport",
+    "noise": "noise",
+}
+
+
+def rank_after_each_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Refresh all sources one after another and rank all areas after each, to show what a source changes.
+
+    ``out`` is a folder without stored tables (a new one by default). Ranks come from what is stored so
+    far and are stored beside it, since the next refresh changes the tables under them.
+    """
+    out = out or fresh_folder(spark, "refresh-steps")
+    steps = []
+    for step, (name, source) in enumerate(REFRESH_STEPS.items(), 1):
+        SOURCES[source](spark, root, out)
+        ranks = score_stored_areas(spark, root, out).select(
+            F.lit(step).alias("step"), F.lit(name).alias("source"), "area_code", "composite_score", "rank"
+        )
+        steps.append(write_table(ranks, out, f"ranks_after_{name}"))
+    return union_batches(steps)
 
 
 def score_areas(spark: SparkSession, root: str, weights: dict[str, float] | None = None) -> DataFrame:
@@ -105,27 +200,34 @@ def score_bands(spark: SparkSession, root: str) -> DataFrame:
     return rep.score_bands(score_areas(spark, root))
 
 
-def export_weights(overrides: dict[str, object] | None = None) -> dict[str, float]:
-    """Default weights overlaid with numeric overrides, rescaled to sum to one when positive.
+def compare_with_weights(
+    spark: SparkSession, root: str, overrides: dict[str, object] | None = None, codes: list[str] | None = None
+) -> DataFrame:
+    """Eight metrics of the chosen areas under the user's own weights, with each one's best areas.
 
-    Blank, unparseable or non-finite overrides are ignored.
+    ``overrides`` are laid over the default weights and used as given. Composites and ranks are those over all
+    areas, whichever are chosen.
     """
+    scores = score_areas(spark, root, user_weights(overrides))
+    return rep.ranked_metrics(scores, rep.chosen_areas(read_table(spark, root, "areas"), codes))
+
+
+def user_weights(overrides: dict[str, object] | None = None) -> dict[str, float]:
+    """Default weights overlaid with the given ones; what is blank, no number or not finite is ignored."""
     weights = dict(ops.DEFAULT_WEIGHTS)
     for dim, value in (overrides or {}).items():
-        if dim not in weights or value is None:
-            continue
-        try:
-            number = float(str(value).strip())
-        except ValueError:
-            continue
-        if number == number and abs(number) != float("inf"):
-            weights[dim] = number
-    total = sum(weights.values())
-    if total > 0:
-        weights = {d: w / total for d, w in weights.items()}
+        if dim in weights and re.match(NUMBER_TEXT, str(value)) and math.isfinite(float(value)):
+            weights[dim] = float(value)
     return weights
 
 
+def export_weights(overrides: dict[str, object] | None = None) -> dict[str, float]:
+    """The user's weights, rescaled to sum to one when their sum is positive."""
+    weights = user_weights(overrides)
+    total = sum(weights.values())
+    return {d: w / total for d, w in weights.items()} if total > 0 else weights
+
+
 def export_scores_json(
     spark: SparkSession, root: str, overrides: dict[str, object] | None = None, path: str | None = None
 ) -> DataFrame:
@@ -137,7 +239,7 @@ def export_scores_json(
 def area_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One nested row per listed area with its score and detail tables."""
     d = _details(spark, root)
-    scores = ops.score_areas(_features(d)).drop("area_ord")
+    scores = ops.score_areas(_features(spark, d)).drop("area_ord")
     return rep.area_profiles(
         d["areas"],
         scores,

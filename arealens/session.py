@@ -27,15 +27,11 @@ def local_session(cores: int | str = "*", app_name: str = "arealens") -> SparkSe
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder); whoever starts
-    the session must have set it to a folder every executor can reach.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder), else the warehouse;
+    every executor can reach both.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -147,3 +147,37 @@ def test_area_profiles_hold_each_areas_detail(spark, sf001):
     near = transport.nearest_stations(spark, sf001).groupBy("area_code").count().collect()
     for n in near:
         assert len(rows[n.area_code].nearest_stations) == n["count"]
+
+
+def test_ranks_after_each_refresh_end_in_the_full_score_table(spark, sf0001):
+    rows = plans.rank_after_each_refresh(spark, sf0001).collect()
+    final = {(r.area_code, r.composite_score, r["rank"]) for r in plans.score_areas(spark, sf0001).collect()}
+    by_step = {}
+    for r in rows:
+        by_step.setdefault((r.step, r.source), set()).add((r.area_code, r.composite_score, r["rank"]))
+    assert [s for _, s in sorted(by_step)] == list(plans.REFRESH_STEPS)
+    after = [by_step[k] for k in sorted(by_step)]
+    assert after[7] == final and after[0] == after[1] == after[2] != after[3]
+    assert all(len(ranks) == len(final) == len({rank for *_, rank in ranks}) for ranks in after)
+
+
+def test_nothing_stored_scores_every_area_alike(spark, sf0001, scratch):
+    scores = plans.score_stored_areas(spark, sf0001, scratch).collect()
+    assert {r[c] for r in scores for c in ops.SCORE_COLUMNS} == {50.0}
+
+
+def test_weighted_comparison_ranks_over_all_areas(spark, sf0001):
+    weights = {"noise": "0.30", "transport": "high", "schools": "1"}
+    everywhere = {r.area_code: r["rank"] for r in plans.score_areas(spark, sf0001, ops.DEFAULT_WEIGHTS | {"noise": 0.3}).collect()}
+    codes = sorted(everywhere)[:3]
+    rows = plans.compare_with_weights(spark, sf0001, weights, codes).collect()
+    assert len(rows) == 8 * 3 and all(r["rank"] == everywhere[r.area_code] for r in rows)
+    for metric in {r.metric for r in rows}:
+        values = {r.area_code: (r.value, r.is_best) for r in rows if r.metric == metric}
+        assert {c for c, (v, _) in values.items() if v == max(v for v, _ in values.values())} == {c for c, (_, b) in values.items() if b}
+
+
+@pytest.mark.parametrize("text", ["0.5d", "0.5f", "1_0", "nan", "inf", "1e999", " ", None])
+def test_text_that_is_no_number_keeps_the_default_weight(spark, text):
+    parsed = spark.createDataFrame([(text,)], "w string").select(ops.parse_weight(F.col("w"), 0.2).alias("w")).first().w
+    assert parsed == 0.2 and plans.user_weights({"noise": text}) == ops.DEFAULT_WEIGHTS
