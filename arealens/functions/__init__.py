@@ -12,6 +12,7 @@ from arealens.functions.codes import (
 from arealens.functions.geo import bounding_box, haversine_km
 from arealens.functions.numbers import lenient_double, lenient_long, lenient_timestamp, round_half_even
 from arealens.functions.postcode import (
+    normalise_address,
     normalise_postcode,
     postcode_district,
     postcode_sector,
@@ -30,6 +31,7 @@ __all__ = [
     "lenient_double",
     "lenient_long",
     "lenient_timestamp",
+    "normalise_address",
     "normalise_postcode",
     "postcode_district",
     "postcode_sector",

@@ -33,3 +33,8 @@ def postcode_sector(c: Column | str) -> Column:
 def normalise_postcode(c: Column | str) -> Column:
     """Upper case with every white-space character removed, for joining sources."""
     return F.upper(F.regexp_replace(_col(c), r"\s+", ""))
+
+
+def normalise_address(c: Column | str) -> Column:
+    """Upper case, stripped, inner white-space runs collapsed to one space, for joining sources."""
+    return F.regexp_replace(strip_ws(F.upper(_col(c))), r"\s+", " ")

@@ -9,6 +9,7 @@ from arealens.operators.sales import REFRESH_SALES_SQL
 from arealens.functions import (
     lenient_double,
     lenient_timestamp,
+    normalise_address,
     normalise_postcode,
     postcode_district,
     strip_ws,
@@ -68,11 +69,6 @@ def energy_rating_counts(certs: DataFrame) -> DataFrame:
     )
 
 
-def _normalise_address(c):
-    """Upper case, stripped, inner white-space runs collapsed to one space."""
-    return F.regexp_replace(strip_ws(F.upper(c)), r"\s+", " ")
-
-
 def price_per_square_metre(sales: DataFrame, certs: DataFrame) -> DataFrame:
     """Median and mean sale price per m² by district, matching sales to certificates by address.
 
@@ -85,7 +81,7 @@ def price_per_square_metre(sales: DataFrame, certs: DataFrame) -> DataFrame:
         certs.where(F.col("total_floor_area") > 0)
         .select(
             normalise_postcode("postcode").alias("pc"),
-            _normalise_address(F.col("address1")).alias("addr"),
+            normalise_address(F.col("address1")).alias("addr"),
             F.struct(
                 F.col("lodgement_date").isNotNull().alias("dated"),
                 F.col("lodgement_date").alias("lodged"),
@@ -103,7 +99,7 @@ def price_per_square_metre(sales: DataFrame, certs: DataFrame) -> DataFrame:
         "postcode_district",
         "price",
         normalise_postcode("postcode").alias("pc"),
-        _normalise_address(address).alias("addr"),
+        normalise_address(address).alias("addr"),
     ).where(F.col("pc").isNotNull() & F.col("addr").isNotNull())
     matched = sold.join(best, ["pc", "addr"]).select(
         "postcode_district", (F.col("price") / F.col("floor_area")).alias("ppm")

@@ -100,8 +100,8 @@ def incidents_for_areas(
     """Tie incidents to every listed area within ``radius_km`` and to the trailing month window.
 
     Each incident id is taken once (its row with the smallest requested area and month),
-    located by its parsed coordinates, and matched by a grid radius join; its month must be
-    one of the listed months, and a month listed twice counts twice.
+    kept if its month is one of the listed ones (a month listed twice counts twice), located by its
+    parsed coordinates, and matched by a grid radius join.
     """
     spark = incidents.sparkSession
     one = (
@@ -119,13 +119,11 @@ def incidents_for_areas(
         .agg(F.min_by("_v", "_k").alias("_v"))
         .select(F.col("id").alias("incident_id"), "_v.*")
     )
-    centres = areas.select("area_code", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    near = radius_join(centres, one, radius_km)
-    listed = month_list(spark, as_of, months, mode)
     # the month list has exactly ``months`` rows, so broadcasting it is always safe
-    return near.join(F.broadcast(listed), F.col("month") == F.col("listed_month")).select(
-        "area_code", "incident_id", "month", "category", "distance_km"
-    )
+    listed = F.broadcast(month_list(spark, as_of, months, mode))
+    recent = one.join(listed, F.col("month") == F.col("listed_month")).drop("listed_month")
+    centres = areas.select("area_code", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    return radius_join(centres, recent, radius_km).select("area_code", "incident_id", "month", "category", "distance_km")
 
 
 # DuckDB statements stating what the incident queries return.

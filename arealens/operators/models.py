@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealens.functions import lenient_double
+
 # Categorical inputs of the sale price model; each gets its own coefficients.
 PRICE_CATEGORIES = ["postcode_district", "postcode_sector", "property_type", "old_new", "duration"]
 # Sales dated on or after this day are predicted; earlier ones train the model.
@@ -21,8 +23,11 @@ PRICE_CUTOFF = dt.date(2024, 1, 1)
 # Categorical and numeric inputs of the energy rating model.
 RATING_CATEGORIES = [
     "property_type", "built_form", "construction_age_band", "main_heating_description", "walls_description",
+    "potential_energy_rating",
 ]
 RATING_NUMBERS = ["total_floor_area", "number_habitable_rooms"]
+# Numbers whose effect need not be linear, cut into steps of this width.
+RATING_STEPS = {"potential_energy_efficiency": 2}
 RATINGS = ["A", "B", "C", "D", "E", "F", "G"]
 RATING_CUTOFF = dt.date(2023, 1, 1)
 
@@ -103,7 +108,8 @@ def median_relative_error(predicted: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _rating_inputs(certs: DataFrame) -> DataFrame:
-    df = _categorical_inputs(certs, RATING_CATEGORIES)
+    steps = {c: F.floor(lenient_double(c) / width).cast("string") for c, width in RATING_STEPS.items()}
+    df = _categorical_inputs(certs.withColumns(steps), [*RATING_CATEGORIES, *RATING_STEPS])
     return df.withColumns(
         {
             "_total_floor_area": F.log1p(F.greatest(F.coalesce(F.col("total_floor_area"), F.lit(0.0)), F.lit(0.0))),
@@ -115,7 +121,7 @@ def _rating_inputs(certs: DataFrame) -> DataFrame:
 
 def fit_energy_rating_model(train: DataFrame, reg: float = 0.001, iterations: int = 50) -> PipelineModel:
     """Multinomial logistic regression of the rating on one-hot certificate features."""
-    stages, vectors = _indexed(RATING_CATEGORIES)
+    stages, vectors = _indexed([*RATING_CATEGORIES, *RATING_STEPS])
     label = StringIndexer(inputCol="current_energy_rating", outputCol="_label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(
         inputCols=[*vectors, "_total_floor_area", "_number_habitable_rooms", "_area_known"], outputCol="_features"

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealens.functions import lenient_double
+from arealens.operators.certificates import REFRESH_CERTIFICATES_SQL
+from arealens.operators.sales import YEARLY_PRICES_SQL
+
 # Substrings of a lower-cased sheet name that mark the local-area sheet.
 LOCAL_SHEET_MARKERS = ["local", "table_2"]
 # A fallback sheet must have more rows than this.
@@ -41,6 +45,42 @@ def refresh_price_index(index_rows: DataFrame) -> DataFrame:
     )
 
 
+def area_authorities(certificates: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each listed area's local authority: the one most of its energy certificates name, ties to the smaller code."""
+    named = certificates.where(F.col("local_authority") != "").groupBy("postcode_district", "local_authority").count()
+    most = named.groupBy(F.col("postcode_district").alias("area_code")).agg(
+        F.min_by("local_authority", F.struct(-F.col("count"), F.col("local_authority"))).alias("local_authority")
+    )
+    return areas.select("area_code").join(most, "area_code")
+
+
+def price_index_trend(index_rows: DataFrame, authorities: DataFrame, yearly_prices: DataFrame) -> DataFrame:
+    """The official index of each area's authority, release by release, beside the area's own yearly median.
+
+    ``index_rows`` are those of the chosen sheets; the first of a release is its header. Cells that don't parse are NULL.
+    """
+    header = index_rows.groupBy("release").agg(F.min("row_ord").alias("header_ord"))
+    typed = index_rows.join(header, "release").where(F.col("row_ord") > F.col("header_ord")).select(
+        "release", "row_ord",
+        F.col("c1").alias("local_authority"),
+        F.col("c2").alias("authority_name"),
+        F.when(F.col("c3").rlike(r"^\d{4}-\d{2}$"), F.concat("c3", F.lit("-01")).try_cast("date")).alias("period"),
+        lenient_double("c4").alias("average_price"),
+        lenient_double("c5").alias("price_index"),
+        lenient_double("c6").alias("annual_change"),
+    )
+    medians = yearly_prices.select(F.col("postcode_district").alias("area_code"), "year", "median_price", "yoy_change")
+    return (
+        typed.join(authorities, "local_authority")
+        .withColumn("year", F.year("period").cast("bigint"))
+        .join(medians, ["area_code", "year"], "left")
+        .select(
+            "release", "row_ord", "area_code", "local_authority", "authority_name", "period", "average_price",
+            "price_index", "annual_change", "median_price", "yoy_change",
+        )
+    )
+
+
 REFRESH_PRICE_INDEX_SQL = """
 WITH s AS (
   SELECT release, sheet, sheet_ord, count(*) AS n_rows FROM price_index GROUP BY ALL
@@ -55,3 +95,21 @@ WITH s AS (
 SELECT i.release, i.sheet, i.sheet_ord, i.row_ord, i.c1, i.c2, i.c3, i.c4, i.c5, i.c6
 FROM price_index i JOIN c ON c.release = i.release AND c.sheet_ord = i.sheet_ord
 """
+
+PRICE_INDEX_TREND_SQL = f"""
+WITH r AS ({REFRESH_PRICE_INDEX_SQL}), y AS ({YEARLY_PRICES_SQL}), c AS ({REFRESH_CERTIFICATES_SQL}),
+n AS (SELECT postcode_district AS area_code, local_authority, count(*) AS n FROM c WHERE local_authority <> '' GROUP BY ALL),
+authority AS (
+  SELECT area_code, first(local_authority ORDER BY n DESC, local_authority) AS local_authority
+  FROM n WHERE area_code IN (SELECT area_code FROM areas) GROUP BY area_code
+),
+t AS (
+  SELECT release, row_ord, c1 AS local_authority, c2 AS authority_name, try_cast(c3 || '-01' AS DATE) AS period,
+         try_cast(c4 AS DOUBLE) AS average_price, try_cast(c5 AS DOUBLE) AS price_index, try_cast(c6 AS DOUBLE) AS annual_change
+  FROM r QUALIFY row_ord > min(row_ord) OVER (PARTITION BY release)
+)
+SELECT release, row_ord, a.area_code, local_authority, authority_name, period, average_price, price_index, annual_change,
+       y.median_price, y.yoy_change
+FROM t JOIN authority a USING (local_authority)
+LEFT JOIN y ON y.postcode_district = a.area_code AND y.year = year(t.period)
+"""

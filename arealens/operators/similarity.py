@@ -164,7 +164,7 @@ def _kmeans_start(distinct: DataFrame, k: int, dims: int) -> list[list[float]]:
     return centres
 
 
-def cluster_areas(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
+def cluster_areas(vectors: DataFrame, k: int = 8) -> DataFrame:
     """Group areas into at most ``k`` clusters of similar profiles (Lloyd's k-means).
 
     Work is on the distinct profiles, so equal profiles always share a cluster. Spark ML's
@@ -179,7 +179,7 @@ def cluster_areas(vectors: DataFrame, k: int = 8, max_rounds: int = 100) -> Data
     if n_distinct == 0:
         return vectors.select("area_code", F.lit(0).cast("int").alias("cluster")).limit(0)
     centres = _kmeans_start(distinct, min(k, n_distinct), dims)
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(distinct, centres)
         means = _means(assigned, dims)
         empty = [i for i in range(len(centres)) if i not in means]

@@ -42,8 +42,8 @@ def ordered_summaries(spark: SparkSession, root: str) -> DataFrame:
 def incidents_for_areas(
     spark: SparkSession,
     root: str,
-    radius_km: float = 1.0,
-    as_of: dt.date | str = "2025-01-01",
+    radius_km: float,
+    as_of: dt.date | str,
     mode: str = "calendar",
 ) -> DataFrame:
     """Incidents tied to listed areas by distance and to the twelve months before ``as_of``."""

@@ -67,8 +67,3 @@ def recent_sales_for_area(
 def listing_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display labels for the recent sales listing."""
     return ops.listing_labels(recent_sales(spark, root))
-
-
-def apply_sales_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The national sales table after applying additions, changes and deletions in file order."""
-    return ops.apply_sales_changes(read_table(spark, root, "price_paid"))

@@ -24,10 +24,11 @@ def stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_sales_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every landed sale file's additions, changes and deletions as a stream."""
+    """Apply every landed sale file's additions, changes and deletions as a stream to the stored sales table."""
     work = fresh_folder(spark, "sales-changes")
     q = sales_stream.start_sales_changes(spark, table_glob(root, "price_paid"), f"{work}/state", f"{work}/_checkpoint")
     q.awaitTermination()
+    sales_stream.compact_sales_changes(spark, f"{work}/state")
     return sales_stream.read_current_sales(spark, f"{work}/state")
 
 

@@ -54,18 +54,21 @@ def start_sales_changes(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    fold_every: int = 8,
 ):
-    """Start recording landed sale records' deciding changes, batch by batch.
+    """Start applying landed sale records' changes to the stored sales table, batch by batch.
 
     Each batch is reduced to one deciding record per transaction id (deletions kept as
     tombstones, so a record arriving later in the same file still loses to a deletion) and
-    appended to a change log as the partition of its batch id. A batch's work is
-    proportional to the batch, not to the national table; a replayed batch rewrites its own
-    partition with the same rows. Readers merge the latest snapshot with later batches.
+    appended to a change log as the partition of its batch id. After every ``fold_every`` batches the
+    log is folded into the table, so most batches cost work in proportion to their own size and readers
+    never merge more than that many. A replayed batch rewrites its own partition with the same rows.
     """
 
     def record_batch(batch: DataFrame, batch_id: int) -> None:
         write_version(ops.decide_changes(ops.clean_sales(batch)), f"{state}/log", batch_id)
+        if len(_unfolded(spark, state)[1]) >= fold_every:
+            compact_sales_changes(spark, state)
 
     writer = (
         _landed_stream(spark, source, files_per_batch)
@@ -76,35 +79,34 @@ def start_sales_changes(
     return writer.start()
 
 
-def _deciders(spark: SparkSession, state: str) -> tuple[DataFrame, int]:
-    """Deciding records (tombstones included) of the newest snapshot and every later batch."""
-    snapshots = list_versions(spark, f"{state}/snapshot")
-    upto = snapshots[-1] if snapshots else -1
-    batches = [b for b in list_versions(spark, f"{state}/log") if b > upto]
-    parts = [spark.read.schema(SALES).parquet(version_path(f"{state}/snapshot", upto))] if snapshots else []
-    parts += [spark.read.schema(SALES).parquet(version_path(f"{state}/log", b)) for b in batches]
-    if not parts:
-        return spark.createDataFrame([], SALES), upto
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    newest = max([upto, *batches])
-    return (merged if len(parts) == 1 else ops.decide_changes(merged)), newest
+def _unfolded(spark: SparkSession, state: str) -> tuple[int | None, list[int]]:
+    """The last batch folded into the table, and the later ones, which only the log holds."""
+    folded = max(list_versions(spark, f"{state}/table"), default=None)
+    return folded, [b for b in list_versions(spark, f"{state}/log") if folded is None or b > folded]
 
 
-def compact_sales_changes(spark: SparkSession, state: str) -> int:
-    """Fold the change log into a new snapshot of all deciders; returns the last batch folded.
+def _deciders(spark: SparkSession, state: str) -> DataFrame:
+    """Deciding records, tombstones included, of the table and of every later batch, in one scan."""
+    folded, batches = _unfolded(spark, state)
+    paths = [version_path(f"{state}/log", b) for b in batches]
+    if folded is not None:
+        paths.append(version_path(f"{state}/table", folded))
+    if not paths:
+        return spark.createDataFrame([], SALES)
+    rows = spark.read.schema(SALES).parquet(*paths)
+    return ops.decide_changes(rows) if len(paths) > 1 else rows
 
-    Readers then start from the snapshot instead of the whole log. Earlier snapshots and
-    log partitions are left in place for the operator's retention policy.
+
+def compact_sales_changes(spark: SparkSession, state: str) -> None:
+    """Fold the change log into the stored table.
+
+    Earlier tables and log partitions are left in place for the operator's retention policy.
     """
-    deciders, newest = _deciders(spark, state)
-    if newest >= 0:
-        write_version(deciders, f"{state}/snapshot", newest)
-    return newest
+    _, batches = _unfolded(spark, state)
+    if batches:
+        write_version(_deciders(spark, state), f"{state}/table", batches[-1])
 
 
 def read_current_sales(spark: SparkSession, state: str) -> DataFrame:
     """The national sales table: every surviving transaction's deciding record."""
-    deciders, _ = _deciders(spark, state)
-    return deciders.where(F.col("record_status") != "D").select(*ops.SALES_COLUMNS)
+    return _deciders(spark, state).where(F.col("record_status") != "D").select(*ops.SALES_COLUMNS)

@@ -105,6 +105,12 @@ def test_energy_rating_model_predicts_every_latest_certificate(spark, sf001):
     pred = models.predict_energy_rating(certs)
     assert pred.count() == test.count()
     assert {r[0] for r in pred.select("predicted_rating").distinct().collect()} <= set(models.RATINGS)
+    known = certs.where(F.col("current_energy_rating").isin(models.RATINGS) & (F.col("lodgement_date") < "2023-01-01"))
+    usual = known.groupBy("current_energy_rating").count().orderBy(F.desc("count")).first()[0]
+    actual = {r.lmk_key: r.current_energy_rating for r in test.collect()}
+    guesses = pred.collect()
+    right = sum(actual[r.lmk_key] == r.predicted_rating for r in guesses) / len(guesses)
+    assert right >= 0.05 + sum(actual[r.lmk_key] == usual for r in guesses) / len(guesses)
 
 
 def test_clusters_when_fewer_distinct_profiles_than_k(spark):

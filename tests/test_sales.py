@@ -22,7 +22,6 @@ CASES = [
     ("recent_sales", ops.RECENT_SALES_SQL),
     ("recent_sales_for_area", ops.RECENT_SALES_FOR_AREA_SQL),
     ("listing_labels", ops.LISTING_LABELS_SQL),
-    ("apply_sales_changes", ops.APPLY_SALES_CHANGES_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arealens.functions import bounding_box
 from arealens.operators import transport as tr
 from arealens.operators.spatial import box_join, radius_join
-from arealens.plans import amenities, certificates, incidents, sales, scoring, transport
+from arealens.plans import amenities, certificates, homes, incidents, sales, scoring, transport
 
 
 def _haversine(lat1, lng1, lat2, lng2):
@@ -84,9 +84,13 @@ def test_box_join_equals_brute_force(spark, boxes, points):
 BAD_NODES = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
+def recent_incidents_nearby(spark, root):
+    return incidents.incidents_for_areas(spark, root, 1.0, "2025-01-01")
+
+
 @pytest.mark.parametrize("query", [
-    sales.yearly_prices, sales.recent_sales, sales.apply_sales_changes, certificates.price_per_square_metre,
-    incidents.incidents_for_areas, amenities.refresh_amenities, amenities.amenity_digest,
+    sales.yearly_prices, sales.recent_sales, homes.home_register, certificates.price_per_square_metre,
+    recent_incidents_nearby, amenities.refresh_amenities, amenities.amenity_digest,
     transport.refresh_transport, transport.journey_stats, scoring.score_areas,
 ], ids=lambda f: f.__name__)
 def test_plans_stay_in_the_jvm_without_pair_explosions(spark, sf001, query):

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from arealens.operators import incidents as inc_ops
 from arealens.operators import sales as sales_ops
+from arealens.schemas import SALES
 from arealens.sources import read_table
 from arealens.streaming import incidents as inc_stream
 from arealens.streaming import sales as sales_stream
+from arealens.streaming.versions import read_latest
 
 
 def _land_in_parts(df, folder, key, parts):
@@ -65,10 +67,12 @@ def test_sales_changes_in_file_order_with_restart(spark, sf001, scratch):
     staged = [f"{scratch}/s/{i}{h}" for i in range(len(names)) for h in "ab"]
     half = len(staged) // 2
     _move_in(staged[:half], landing)
-    sales_stream.start_sales_changes(spark, landing, state, ck, files_per_batch=1).awaitTermination()
+    sales_stream.start_sales_changes(spark, landing, state, ck, files_per_batch=1, fold_every=3).awaitTermination()
     want_half = sales_ops.apply_sales_changes(spark.read.schema(raw.schema).parquet(*staged[:half]))
     _same(sales_stream.read_current_sales(spark, state), want_half)
-    assert sales_stream.compact_sales_changes(spark, state) >= 0
+    sales_stream.compact_sales_changes(spark, state)
+    table = read_latest(spark, f"{state}/table", SALES)
+    _same(table.where("record_status <> 'D'"), want_half)
     _move_in(staged[half:], landing)
     sales_stream.start_sales_changes(spark, landing, state, ck, files_per_batch=1).awaitTermination()
     _same(sales_stream.read_current_sales(spark, state), sales_ops.apply_sales_changes(raw))
