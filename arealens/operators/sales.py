@@ -155,6 +155,23 @@ def sector_yearly_prices(sales: DataFrame) -> DataFrame:
     )
 
 
+def homes_in_budget(
+    sales: DataFrame, low: int = 500_000, high: int = 900_000, property_types: tuple[str, ...] = ("D", "S", "T")
+) -> DataFrame:
+    """Per district and year, how many priced sales lie in a budget (ends included) and are of a wanted type."""
+    fits = F.col("price").between(low, high) & F.coalesce(F.col("property_type").isin(*property_types), F.lit(False))
+    return (
+        sales.where(F.col("price").isNotNull() & F.col("year").isNotNull() & F.col("postcode_district").isNotNull())
+        .groupBy("postcode_district", "year")
+        .agg(
+            F.count("*").alias("sales"),
+            F.count_if(fits).alias("matches"),
+            (F.count_if(fits) / F.count("*")).alias("match_share"),
+            F.median(F.when(fits, F.col("price"))).alias("median_price"),
+        )
+    )
+
+
 def latest_price(yearly: DataFrame) -> DataFrame:
     """Each district's median in its latest year with a non-null median."""
     return (
@@ -358,6 +375,15 @@ SELECT position,
 FROM r
 """
 
+HOMES_IN_BUDGET_SQL = f"""
+WITH s AS ({REFRESH_SALES_SQL}),
+f AS (SELECT *, price BETWEEN 500000 AND 900000 AND coalesce(property_type IN ('D', 'S', 'T'), false) AS fits
+      FROM s WHERE price IS NOT NULL AND year IS NOT NULL)
+SELECT postcode_district, year, count(*)::BIGINT AS sales, count(*) FILTER (fits)::BIGINT AS matches,
+       count(*) FILTER (fits) / count(*) AS match_share, median(price) FILTER (fits)::DOUBLE AS median_price
+FROM f GROUP BY ALL
+"""
+
 APPLY_SALES_CHANGES_SQL = f"""
 WITH c AS ({CLEAN_SALES_SQL}),
 o AS (

@@ -106,25 +106,22 @@ def conform_schools(register: DataFrame, carried: list[str] | None = None) -> Da
 def filter_schools(register: DataFrame, statuses: list[str] = OPEN_STATUS, phases: list[str] = USUAL_PHASES) -> DataFrame:
     """Register rows whose status and phase contain one of the given words, case ignored.
 
-    A register without one of these columns skips its test.
+    A register without one of these columns skips its test. One that holds several releases says per row
+    whether its release has them (``has_status``, ``has_phase``).
     """
-    for column, words in (("establishment_status", statuses), ("phase_of_education", phases)):
+    for column, flag, words in (("establishment_status", "has_status", statuses), ("phase_of_education", "has_phase", phases)):
         if column in register.columns:
-            register = register.where(_contains_any(F.col(column), words))
+            absent = ~F.col(flag) if flag in register.columns else F.lit(False)
+            register = register.where(absent | _contains_any(F.col(column), words))
     return register
 
 
 def released_schools(register: DataFrame, areas: DataFrame) -> DataFrame:
     """Open schools of the usual phases near listed areas, release by release, with each release's own rating.
 
-    ``register`` has a ``release`` column and says per row whether its release has a status and a phase
-    column (``has_status``, ``has_phase``); without one, that test is skipped.
+    ``register`` has a ``release`` column.
     """
-    kept = register.where(
-        (~F.col("has_status") | _contains_any(F.col("establishment_status"), OPEN_STATUS))
-        & (~F.col("has_phase") | _contains_any(F.col("phase_of_education"), USUAL_PHASES))
-    )
-    placed = school_centroids(schools_near_areas(conform_schools(kept, ["release"]), areas), areas)
+    placed = school_centroids(schools_near_areas(conform_schools(filter_schools(register), ["release"]), areas), areas)
     return placed.select(
         "release", "urn", "school_name", "phase", "postcode", "postcode_district",
         F.col("register_rating").alias("ofsted_rating"), "num_pupils", "lat", "lng",

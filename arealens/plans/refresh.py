@@ -9,7 +9,7 @@ propagates (a failed refresh never reports success over old tables).
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,12 @@ def store_sales(records: DataFrame, areas: DataFrame, out: str) -> dict[str, Dat
 
 def refresh_certificates(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Certificate detail, floor area statistics and rating counts."""
-    detail = write_table(cert_ops.clean_certificates(read_table(spark, root, "energy_certificates")), out, "epc_certificates")
+    return store_certificates(read_table(spark, root, "energy_certificates"), out)
+
+
+def store_certificates(certificates: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Type landed certificates and store them with their summaries."""
+    detail = write_table(cert_ops.clean_certificates(certificates), out, "epc_certificates")
     return {
         "epc_certificates": detail,
         "epc_floor_area_by_district": write_table(cert_ops.floor_area_stats(detail), out, "epc_floor_area_by_district"),
@@ -76,14 +81,12 @@ def refresh_price_index(spark: SparkSession, root: str, out: str) -> dict[str, D
 
 def refresh_incidents(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Incident detail and the per-area category, month and total counts."""
-    detail = write_table(
-        inc_ops.refresh_incidents(
-            read_table(spark, root, "incidents"),
-            read_table(spark, root, "incident_categories"),
-            read_table(spark, root, "areas"),
-        ),
-        out, "crime_data",
-    )
+    return store_incidents(*(read_table(spark, root, t) for t in ("incidents", "incident_categories", "areas")), out)
+
+
+def store_incidents(incidents: DataFrame, categories: DataFrame, areas: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Flatten and label landed incidents and store them with their summaries."""
+    detail = write_table(inc_ops.refresh_incidents(incidents, categories, areas), out, "crime_data")
     return {
         "crime_data": detail,
         "crime_by_category": write_table(inc_ops.incidents_by_category(detail), out, "crime_by_category"),
@@ -94,13 +97,13 @@ def refresh_incidents(spark: SparkSession, root: str, out: str) -> dict[str, Dat
 
 def refresh_schools(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Schools with their latest ratings, and the rating, phase and area summaries."""
+    return store_schools(*(read_table(spark, root, t) for t in ("school_register", "inspections", "areas")), out)
+
+
+def store_schools(register: DataFrame, inspections: DataFrame, areas: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Rate the register's schools near listed areas and store them with their summaries."""
     detail = write_table(
-        school_ops.refresh_schools(
-            read_table(spark, root, "school_register"),
-            school_ops.latest_inspection_ratings(read_table(spark, root, "inspections")),
-            read_table(spark, root, "areas"),
-        ),
-        out, "schools",
+        school_ops.refresh_schools(register, school_ops.latest_inspection_ratings(inspections), areas), out, "schools"
     )
     return {
         "schools": detail,
@@ -112,10 +115,12 @@ def refresh_schools(spark: SparkSession, root: str, out: str) -> dict[str, DataF
 
 def refresh_amenities(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Amenity detail, counts per area and category, and the per-area pivot."""
-    detail = write_table(
-        amen_ops.refresh_amenities(read_table(spark, root, "pois"), read_table(spark, root, "areas")),
-        out, "amenities",
-    )
+    return store_amenities(read_table(spark, root, "pois"), read_table(spark, root, "areas"), out)
+
+
+def store_amenities(pois: DataFrame, areas: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Place classified map elements in the areas' boxes and store them with their counts."""
+    detail = write_table(amen_ops.refresh_amenities(pois, areas), out, "amenities")
     counts = write_table(amen_ops.amenity_counts(detail), out, "amenities_counts")
     return {
         "amenities": detail,
@@ -126,11 +131,13 @@ def refresh_amenities(spark: SparkSession, root: str, out: str) -> dict[str, Dat
 
 def refresh_transport(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """Area-station pairs, nearest stations, band counts, and journey times stored twice."""
-    areas = read_table(spark, root, "areas")
-    pairs = write_table(tr_ops.refresh_transport(read_table(spark, root, "stations"), areas), out, "transport_stations")
-    journeys = write_table(
-        tr_ops.journey_stats(pairs, read_table(spark, root, "journeys")), out, "transport_journeys"
-    )
+    return store_transport(*(read_table(spark, root, t) for t in ("stations", "journeys", "areas")), out)
+
+
+def store_transport(stations: DataFrame, answers: DataFrame, areas: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Pair areas with the stations near them and store the pairs with counts and journey times."""
+    pairs = write_table(tr_ops.refresh_transport(stations, areas), out, "transport_stations")
+    journeys = write_table(tr_ops.journey_stats(pairs, answers), out, "transport_journeys")
     return {
         "transport_stations": pairs,
         "transport_nearest_stations": write_table(tr_ops.nearest_stations(pairs), out, "transport_nearest_stations"),
@@ -169,6 +176,18 @@ def refresh_source(spark: SparkSession, root: str, source: str, out: str | None
     return next(iter(SOURCES[source](spark, root, out or fresh_folder(spark, source)).values()))
 
 
+def run_sources(jobs: dict[str, Callable], side_by_side: int = 4) -> dict[str, dict[str, DataFrame]]:
+    """Run each source's job, a few side by side; the first failure stops the run with an error that names its source."""
+    with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+        running = {pool.submit(job): name for name, job in jobs.items()}
+        for done in as_completed(running):
+            if done.exception():
+                pool.shutdown(wait=False, cancel_futures=True)
+                name = running[done]
+                raise SourceRefreshError(f"refresh of source '{name}' failed: {done.exception()}") from done.exception()
+        return {name: done.result() for done, name in running.items()}
+
+
 def refresh_sources(
     spark: SparkSession, root: str, out: str, sources: list[str] | None = None, concurrent: bool = True
 ) -> DataFrame:
@@ -181,20 +200,9 @@ def refresh_sources(
     """
     names = sources or list(SOURCES)
 
-    def run(name: str) -> dict[str, DataFrame]:
-        try:
-            return SOURCES[name](spark, root, out)
-        except Exception as exc:
-            raise SourceRefreshError(f"refresh of source '{name}' failed: {exc}") from exc
-
-    if concurrent and len(names) > 1:
-        with ThreadPoolExecutor(max_workers=min(len(names), 4)) as pool:
-            futures = [pool.submit(run, n) for n in names]
-            results = [f.result() for f in futures]
-    else:
-        results = [run(n) for n in names]
+    results = run_sources({name: lambda name=name: SOURCES[name](spark, root, out) for name in names}, 4 if concurrent else 1)
     stored: dict[str, DataFrame] = {}
-    for tables in results:
+    for tables in results.values():
         stored.update(tables)
     counts = [
         df.agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "rows")

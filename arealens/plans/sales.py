@@ -67,3 +67,8 @@ def recent_sales_for_area(
 def listing_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display labels for the recent sales listing."""
     return ops.listing_labels(recent_sales(spark, root))
+
+
+def homes_in_budget(spark: SparkSession, root: str) -> DataFrame:
+    """How many sales fit a buyer's budget and wanted property types, per area and year."""
+    return ops.homes_in_budget(_refreshed(spark, root))

@@ -87,6 +87,10 @@ PRICE_INDEX = ddl(
 )
 
 LANDED_LINES = ddl("file_name string, line_ord bigint, line string")
+LANDED_JSON = ddl(
+    "answer_id bigint, source string, area_code string, month string, station_id string, destination string, "
+    "page bigint, body string"
+)
 
 INPUTS: dict[str, str] = {
     "areas": AREAS,
@@ -102,6 +106,7 @@ INPUTS: dict[str, str] = {
     "noise_levels": NOISE_LEVELS,
     "price_index": PRICE_INDEX,
     "landed_lines": LANDED_LINES,
+    "landed_json": LANDED_JSON,
 }
 
 # Cleaned national or in-area sales, the shape of every sales detail table.

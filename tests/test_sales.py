@@ -18,6 +18,7 @@ CASES = [
     ("yearly_prices", ops.YEARLY_PRICES_SQL),
     ("prices_by_type", ops.PRICES_BY_TYPE_SQL),
     ("sector_yearly_prices", ops.SECTOR_YEARLY_PRICES_SQL),
+    ("homes_in_budget", ops.HOMES_IN_BUDGET_SQL),
     ("latest_price", ops.LATEST_PRICE_SQL),
     ("recent_sales", ops.RECENT_SALES_SQL),
     ("recent_sales_for_area", ops.RECENT_SALES_FOR_AREA_SQL),
@@ -30,7 +31,7 @@ def test_matches_duckdb(spark, sf001, name, sql):
     assert assert_same(getattr(plans, name)(spark, sf001), sql, sf001) > 0
 
 
-@pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+@pytest.mark.parametrize("name,sql", CASES[:7], ids=[c[0] for c in CASES[:7]])
 def test_matches_duckdb_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(plans, name)(spark, odd), sql, odd)
 
