@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealens.llm.stages import stored
 from arealens.llm.textbytes import LOWER, Words, slices
 
 WORD_BYTES = np.zeros(256, dtype=bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 FILTER_BITS = 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 
 
 Windows = dict[int, dict[int, tuple[bytes, set[str]]]]
@@ -114,7 +115,8 @@ def benchmark_hits(
     listed; an empty benchmark marks nothing.
 
     The benchmark is read in blocks of bounded size, each broadcast to one scan of the documents,
-    so no shuffle is needed and a large benchmark only adds scans.
+    so no shuffle is needed and a large benchmark only adds scans. What a scan finds is stored before the next
+    one, so a task never holds more than one block.
     """
     tests = benchmark.select(F.col(item_col).cast("string").alias("name"), F.col(item_text_col).cast("string").alias("said"))
     tests = tests.filter("said is not null")
@@ -142,6 +144,8 @@ def benchmark_hits(
                 )
 
         out = out.mapInArrow(scan, out.schema)
+        if block < blocks - 1:
+            out = stored(out, "hits")
     return out.drop("text")
 
 

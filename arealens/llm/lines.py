@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.llm.stages import small_side, stored
+from arealens.llm.stages import row_hash, small_side, stored
 
 
 def _doubled(lines: Column, levels: int) -> Column:
@@ -101,7 +101,7 @@ def without_repeated_lines(
     all their columns; one that loses every line is dropped unless ``drop_emptied`` is false. Null,
     empty and unrepeated texts stay as they are. Rows alike in every column count as one document.
     """
-    key = F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns])
+    key = row_hash([F.col(f"`{c}`") for c in documents.columns], documents)
     levels = max(1, (min_chars - 1).bit_length())
     lines = F.split(F.col(f"`{text_col}`").cast("string"), "\n", -1)
     runs = (

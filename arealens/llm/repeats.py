@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.llm.stages import small_side, stored
+from arealens.llm.stages import row_hash, small_side, stored
 from arealens.llm.textbytes import SLICE_BYTES, Rolling, slices
 
 PLACE = np.uint64(SLICE_BYTES - 1)
@@ -216,7 +216,7 @@ def repeated_spans(documents: DataFrame, text_col: str = "text", length: int = 4
 
 def document_key(documents: DataFrame, text_col: str = "text") -> F.Column:
     """A hash of all columns that tells documents apart; rows alike in every column are one document."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns if c != text_col], F.col(text_col).cast("string"))
+    return row_hash([*[F.col(f"`{c}`") for c in documents.columns if c != text_col], F.col(text_col).cast("string")], documents)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

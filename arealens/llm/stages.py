@@ -35,3 +35,9 @@ def small_side(side: DataFrame, values: Column | None = None, limit: int = BROAD
     """
     size = side.agg(F.sum(F.lit(1) if values is None else 1 + values)).first()[0] or 0
     return F.broadcast(side) if size <= limit else side
+
+
+def row_hash(columns: list[Column], table: DataFrame) -> Column:
+    """A hash of ``columns`` of ``table``. Maps, which Spark can't hash, count by their JSON text."""
+    kinds = table.select(*columns).dtypes
+    return F.xxhash64(*[F.to_json(F.struct(c)) if "map<" in kind else c for c, (_, kind) in zip(columns, kinds, strict=True)])

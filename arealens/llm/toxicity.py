@@ -66,8 +66,7 @@ def _ratios(texts: pa.Array, toxic: np.ndarray, features: int, least: int) -> tu
     for row, data, offsets in slices(texts):
         for owner, keys in _grams(data, offsets):
             rough += np.bincount(_slot(keys[toxic[row + owner]], COUNT_BITS), minlength=len(rough)).astype(np.int32)
-    found: list[np.ndarray] = []
-    marks: list[np.ndarray] = []
+    found, marks = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int32)]
     for row, data, offsets in slices(texts):
         for owner, keys in _grams(data, offsets):
             often = rough[_slot(keys, COUNT_BITS)] >= least
