@@ -5,8 +5,11 @@ A home is a postcode and an address, written alike whichever source they come fr
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from arealens.functions import normalise_address, normalise_postcode
 from arealens.operators.certificates import REFRESH_CERTIFICATES_SQL
 from arealens.operators.sales import APPLY_SALES_CHANGES_SQL
 
+# The solver below travels to the executors by value, so only the driver needs the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HOME = ["home_postcode", "home_address"]
 
 

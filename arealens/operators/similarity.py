@@ -6,6 +6,7 @@ An area's profile is its vector of seven dimension scores (0-100).
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from arealens.session import materialise
 # Grid cell width, in score points, of the neighbour search, and the dimensions it grids.
 CELL_WIDTH = 10.0
 GRID_DIMENSIONS = 3
-# Factor by which the search reach grows for areas still short of neighbours.
-REACH_GROWTH = 4
+# Factor by which cells widen for areas still short of neighbours.
+CELL_GROWTH = 3
 # Largest possible distance between two profiles: every score differs by 100.
 MAX_DISTANCE = 100.0 * math.sqrt(len(SCORE_COLUMNS))
 
@@ -45,34 +46,27 @@ def similar_areas(
     """For each area the ``k`` other areas with the nearest profiles, ties by list order.
 
     Exact search without comparing every pair: profiles are placed on a grid over the first
-    three scores. In round r an unresolved area is compared only with areas in the cells
-    within r steps; any profile within distance r·width lies in those cells, so once an area
-    has k neighbours within r·width its k nearest are known exactly. Unresolved areas move
-    to a round with four times the reach, until the reach covers every possible distance.
+    three scores, and an area is compared only with those in its own and the neighbouring cells.
+    Any profile within a cell's width lies there, so once an area has k neighbours within that
+    distance its k nearest are known exactly. Areas still short of neighbours go on to a coarser
+    grid, until its cells are as wide as the largest possible distance. Every round looks into 27 cells an area.
     """
-    points = vectors.select(
-        F.col("area_ord").alias("n_ord"),
-        F.col("area_code").alias("neighbour_code"),
-        F.col("v").alias("n_v"),
-        _cells(F.col("v"), width).alias("n_cell"),
-    )
-    pending = vectors.select("area_ord", "area_code", "v", _cells(F.col("v"), width).alias("cell"))
+    around = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=GRID_DIMENSIONS)])
+    pending = vectors.select("area_ord", "area_code", "v")
     found = []
-    reach = 1
+    radius = width
     while True:
-        radius = reach * width
         last = radius >= MAX_DISTANCE
-        offsets = F.sequence(F.lit(-reach).cast("bigint"), F.lit(reach).cast("bigint"))
-        near_cells = F.transform(offsets, lambda d: F.array(d))
-        for _ in range(GRID_DIMENSIONS - 1):
-            near_cells = F.flatten(
-                F.transform(near_cells, lambda prefix: F.transform(offsets, lambda d: F.concat(prefix, F.array(d))))
-            )
+        points = vectors.select(
+            F.col("area_ord").alias("n_ord"),
+            F.col("area_code").alias("neighbour_code"),
+            F.col("v").alias("n_v"),
+            _cells(F.col("v"), radius).alias("n_cell"),
+        )
+        cell = _cells(F.col("v"), radius)
         probes = pending.select(
             "area_ord", "area_code", "v",
-            F.explode(F.transform(near_cells, lambda off: F.zip_with(F.col("cell"), off, lambda c, o: c + o))).alias(
-                "n_cell"
-            ),
+            F.explode(F.transform(around, lambda step: F.zip_with(cell, step, lambda c, o: c + o))).alias("n_cell"),
         )
         pairs = (
             probes.join(points, "n_cell")
@@ -94,7 +88,7 @@ def similar_areas(
         done = kept.where(F.col("_n") >= k)
         found.append(done)
         pending = materialise(pending.join(done.select("area_ord").distinct(), "area_ord", "left_anti"))
-        reach *= REACH_GROWTH
+        radius *= CELL_GROWTH
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
