@@ -1,182 +1,96 @@
 """Text quality from an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each byte from the ones before it. Its counts are Spark tables keyed by the
+The model predicts each word from the ones before it. Its counts are Spark tables with a row per
 n-gram, and joins between them give a likelihood to every n-gram that occurs in the corpus.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.llm.language import held_out
 from arealens.llm.stages import small_side, stored
-from arealens.llm.textbytes import GOLDEN, slices
-
-ORDER = 5
-TABLE_ROWS = 1 << 20
-HELD_GRAMS = 4 << 20
-EMPTY = np.int64(-1)
-
-
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key) of every run of ORDER bytes; the key holds the bytes themselves."""
-    size = len(data) - ORDER + 1
-    if size <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    wide = data.astype(np.int64)
-    keys = np.zeros(size, dtype=np.int64)
-    for k in range(ORDER):
-        keys = keys << 8 | wide[k : k + size]
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    same = owner[:size] == owner[ORDER - 1 :]
-    return owner[:size][same], keys[same]
-
-
-def _summed(keys: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    joined, counts = np.concatenate(keys), np.concatenate(seen)
-    order = np.argsort(joined, kind="stable")
-    joined, counts = joined[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], joined[1:] != joined[:-1])))
-    return joined[first], np.add.reduceat(counts, first)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of a partition: how often trusted texts hold each n-gram, which may be never."""
-    keys: list[np.ndarray] = []
-    seen: list[np.ndarray] = []
-    for batch in batches:
-        trusted = np.array(batch.column("trusted").to_pylist(), dtype=bool)
-        for row, data, offsets in slices(batch.column("text")):
-            owner, grams = _grams(data, offsets)
-            inside = trusted[row + owner]
-            for part, weight in ((grams[inside], 1), (grams[~inside], 0)):
-                unique, counts = np.unique(part, return_counts=True)
-                keys.append(unique)
-                seen.append(counts * weight)
-            if sum(map(len, keys)) > HELD_GRAMS:
-                merged = _summed(keys, seen)
-                if len(merged[0]) > HELD_GRAMS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(merged[0]), pa.array(merged[1])], names=["gram", "seen"])
-                    merged = merged[0][:0], merged[1][:0]
-                keys, seen = [merged[0]], [merged[1]]
-    if keys and sum(map(len, keys)):
-        merged = _summed(keys, seen)
-        yield pa.RecordBatch.from_arrays([pa.array(merged[0]), pa.array(merged[1])], names=["gram", "seen"])
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """What is taken off n-grams seen once, twice and more often, from how many of each there are."""
-    n = {r["seen"]: r["n"] for r in counts.filter("seen between 1 and 4").groupBy("seen").agg(F.count("*").alias("n")).collect()}
+
+ORDER = 3
+# Scripts written without spaces: each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+# A word, or a run of marks, which tell prose from debris as well as words do.
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[^\p{{L}}\p{{M}}\p{{N}}\s]+"
+
+
+def _names(order: int) -> list[str]:
+    return [f"w{k}" for k in range(1, order + 1)]
+
+
+def ngrams(texts: DataFrame, order: int, *kept: str) -> DataFrame:
+    """A row for every run of ``order`` words of ``text``: the columns ``kept``, and the words' hashes w1, w2, ...
+
+    Two words with one 64-bit hash count as the same; that shifts a likelihood, it drops nothing.
+    """
+    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    runs = F.greatest(F.size("words") - (order - 1), F.lit(0))
+    zipped = F.arrays_zip(*[F.slice("words", k, runs) for k in range(1, order + 1)])
+    return texts.select(*kept, words.alias("words")).select(*kept, F.inline(zipped).alias(*_names(order)))
+
+
+def discount(counts: DataFrame) -> Column:
+    """What is taken off an n-gram seen once, twice or more often, from how many of each there are."""
+    few = counts.filter("seen between 1 and 4").groupBy("seen").agg(F.count("*").alias("n"))
+    n = {r["seen"]: r["n"] for r in few.collect()}
     one, two = n.get(1, 0), n.get(2, 0)
     share = one / (one + 2 * two) if one else 0.5
-    out = []
+    off = []
     for times in (1, 2, 3):
         here, above = n.get(times, 0), n.get(times + 1, 0)
         estimate = times - (times + 1) * share * above / here if here else times / 2
-        out.append(min(max(estimate, 0.05), times - 0.05))
-    return out
+        off.append(min(max(estimate, 0.05), times - 0.05))
+    seen = F.col("seen")
+    return F.when(seen >= 3, off[2]).when(seen == 2, off[1]).when(seen == 1, off[0]).otherwise(0.0)
 
 
-def likelihoods(documents: DataFrame, text_col: str = "text", trusted_col: str = "trusted") -> DataFrame:
-    """(gram, log_p): the log-likelihood of the last byte of every n-gram of ``documents`` after the others.
+def likelihoods(documents: DataFrame, text_col: str = "text", trusted_col: str = "trusted", order: int = ORDER) -> DataFrame:
+    """(w1, w2, ..., log_p): the log-likelihood of the last word of every n-gram of ``documents`` after the others.
 
     Counts come from the texts that ``trusted_col`` marks, all of them. An order's own estimate is
-    discounted and interpolated with the next lower order, whose counts are the numbers of bytes an
-    n-gram follows; the lowest order rests on a uniform choice.
+    discounted and interpolated with the next lower order, whose counts are the numbers of words an
+    n-gram follows; the lowest order rests on a uniform choice among all words of the corpus.
     """
-    texts = documents.select(F.col(text_col).cast("string").alias("text"), F.coalesce(trusted_col, F.lit(False)).alias("trusted"))
-    partial = texts.mapInArrow(_count, "gram long, seen long")
-    counts = {ORDER: stored(partial.groupBy("gram").agg(F.sum("seen").alias("seen")), "grams")}
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        follows = F.sum((F.col("seen") > 0).cast("long"))
-        counts[order] = stored(counts[order + 1].groupBy(suffix.alias("gram")).agg(follows.alias("seen")), "grams")
+    names = _names(order)
+    texts = documents.select(F.col(text_col).cast("string").alias("text"), F.coalesce(trusted_col, F.lit(False)).cast("long").alias("trusted"))
+    counts = [stored(ngrams(texts, order, "trusted").groupBy(names).agg(F.sum("trusted").alias("seen")), "grams")]
+    for k in range(1, order):
+        counts.append(stored(counts[-1].groupBy(names[k:]).agg(F.count_if(F.col("seen") > 0).alias("seen")), "grams"))
+    words = counts[-1].withColumn("off", discount(counts[-1]))
+    whole = words.agg(F.sum("seen").alias("total"), F.sum("off").alias("spare"), F.count("*").alias("words")).first()
     lower = None
-    for order in range(1, ORDER + 1):
-        once, twice, often = _discounts(counts[order])
-        off = F.when(F.col("seen") >= 3, often).when(F.col("seen") == 2, twice).when(F.col("seen") == 1, once).otherwise(0.0)
-        grams = counts[order].select("gram", "seen", off.alias("off"), F.shiftright("gram", 8).alias("context"))
-        contexts = grams.groupBy("context").agg(F.sum("seen").alias("total"), F.sum("off").alias("spare"))
-        grams = grams.join(contexts, "context").withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
-        grams = grams.join(lower, "suffix") if lower is not None else grams.withColumn("below", F.lit(1 / 256))
-        chance = F.when(
-            F.col("total") > 0, (F.col("seen") - F.col("off") + F.col("spare") * F.col("below")) / F.col("total")
-        ).otherwise(F.col("below"))
-        lower = stored(grams.select(F.col("gram").alias("suffix"), chance.alias("below")), "chances")
-    return lower.select(F.col("suffix").alias("gram"), F.log("below").alias("log_p"))
-
-
-def _slots(keys: np.ndarray, size: int) -> np.ndarray:
-    return ((keys.astype(np.uint64) * GOLDEN) >> np.uint64(64 - size.bit_length() + 1)).astype(np.int64)
-
-
-def hashed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An open-addressing table as two arrays, a quarter to a half full."""
-    size = 1 << max(4, (2 * len(keys)).bit_length())
-    held, out = np.full(size, EMPTY), np.zeros(size, dtype=np.float32)
-    slot = _slots(keys, size)
-    while len(keys):
-        free = np.flatnonzero(held[slot] == EMPTY)
-        held[slot[free]] = keys[free]
-        placed = held[slot] == keys
-        out[slot[placed]] = values[placed]
-        keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) % size
-    return held, out
-
-
-def looked_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each key, 0 for those the table lacks, and which it has."""
-    held, values = table
-    slot = _slots(keys, len(held))
-    found = held[slot] == keys
-    out = np.where(found, values[slot], 0)
-    rest = np.flatnonzero(~found & (held[slot] != EMPTY))
-    while len(rest):
-        slot[rest] = (slot[rest] + 1) % len(held)
-        same = held[slot[rest]] == keys[rest]
-        out[rest[same]] = values[slot[rest[same]]]
-        found[rest[same]] = True
-        rest = rest[~same & (held[slot[rest]] != EMPTY)]
-    return out, found
-
-
-def perplexities(documents: DataFrame, chances: DataFrame, text_col: str = "text") -> DataFrame:
-    """(row, perplexity): every document's columns but the text, and its perplexity per byte.
-
-    The likelihoods are sharded into tables of bounded size. Each is broadcast to one scan that adds its
-    share to the running sum of a text. Texts under five bytes have no perplexity.
+    for k in reversed(range(order)):
+        grams = counts[k].withColumn("off", discount(counts[k]))
+        if lower is None:
+            grams = grams.select("*", *[F.lit(v).alias(c) for c, v in (("total", whole["total"]), ("spare", whole["spare"]))])
+            grams = grams.withColumn("lower", F.lit(1 / max(whole["words"], 1)))
+        else:
+            context = names[k:-1]
+            contexts = grams.filter("seen > 0").groupBy(context).agg(F.sum("seen").alias("total"), F.sum("off").alias("spare"))
+            grams = grams.join(contexts, context, "left").join(lower, names[k + 1 :])
+        own = (F.col("seen") - F.col("off") + F.col("spare") * F.col("lower")) / F.col("total")
+        chance = F.when(F.col("total") > 0, own).otherwise(F.col("lower"))
+        lower = stored(grams.select(*names[k:], chance.alias("lower")), "chances")
+    return lower.select(*names, F.log("lower").alias("log_p"))
+
+
+def perplexities(documents: DataFrame, chances: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """(id, perplexity): the perplexity per word of every text with at least as many words as an n-gram.
+
+    The n-grams of the texts meet their likelihoods in a join on the n-gram. A very frequent one has a
+    single likelihood, so Spark splits its rows over several tasks; sums are taken before rows move on.
+    Rows that repeat an id count as one text.
     """
-    shards = max(1, math.ceil(chances.count() / TABLE_ROWS))
-    rest = [F.col(f"`{c}`") for c in documents.columns if c != text_col]
-    out = documents.select(
-        F.struct(*rest).alias("row"), F.col(text_col).cast("string").alias("text"), F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("n")
-    )
-    for shard in range(shards):
-        part = chances.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
-        table = hashed(part["gram"].to_numpy(), part["log_p"].to_numpy())
-        held = documents.sparkSession.sparkContext.broadcast(table)
-
-        def rate(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                total, n = batch.column("log_p").to_numpy().copy(), batch.column("n").to_numpy().copy()
-                for row, data, offsets in slices(batch.column("text")):
-                    owner, keys = _grams(data, offsets)
-                    if len(keys):
-                        values, found = looked_up(keys, held.value)
-                        total[row : row + len(offsets) - 1] += np.bincount(owner, values, len(offsets) - 1)
-                        n[row : row + len(offsets) - 1] += np.bincount(owner[found], minlength=len(offsets) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("text"), pa.array(total), pa.array(n)], names=["row", "text", "log_p", "n"]
-                )
-
-        out = out.mapInArrow(rate, out.schema)
-    return out.select("row", F.when(F.col("n") > 0, F.exp(-F.col("log_p") / F.col("n"))).alias("perplexity"))
+    order = len(chances.columns) - 1
+    gram = F.xxhash64(*_names(order)).alias("gram")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rated = ngrams(texts, order, "id").select("id", gram).join(chances.select(gram, F.col("log_p").cast("float")), "gram")
+    return rated.groupBy("id").agg(F.exp(-F.avg("log_p")).alias("perplexity"))
 
 
 def classify(
@@ -186,32 +100,27 @@ def classify(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.98,
-    slack: float = 1.15,
 ) -> DataFrame:
     """(id, language, perplexity, threshold, good): whether each text reads like the trusted ones of its language.
 
-    ``trusted`` holds ids of texts to learn from. A fifth of them are left out of the model. Their
-    perplexities set each language's threshold: the ``quantile`` times ``slack``. A language without any,
-    or a null one, takes the threshold of all together.
-    Texts too short for a perplexity are good, and so is everything if nothing is trusted.
+    ``trusted`` holds ids of texts to learn from. A fifth of them are left out of the model. The
+    ``quantile`` of their perplexities is each language's threshold. A language without any, or a null
+    one, takes the threshold of all together.
+    Texts too short for a perplexity, null ones and those without an id are good, and so is everything
+    if nothing is trusted.
     """
     ids = trusted.select(F.col(id_col).alias("trusted_id")).filter("trusted_id is not null").distinct()
     marked = documents.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     ).join(small_side(ids), F.col("id") == F.col("trusted_id"), "left")
-    marked = marked.select(
-        "id",
-        "lang",
-        (F.col("trusted_id").isNotNull() & ~held_out("id")).alias("trusted"),
-        (F.col("trusted_id").isNotNull() & held_out("id")).alias("judge"),
-        "text",
-    )
-    scored = stored(perplexities(marked, likelihoods(marked)), "perplexities").select("row.*", "perplexity")
-    known = scored.filter("judge")
-    limits = known.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("own"))
-    limits = limits.withColumn("own", F.col("own") * slack)
-    overall = known.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("p")).first()["p"]
-    limit = F.coalesce("own", F.lit(overall).cast("double") * slack)
+    known = F.col("trusted_id").isNotNull()
+    marked = marked.select("id", "lang", "text", (known & ~held_out("id")).alias("trusted"), (known & held_out("id")).alias("judge"))
+    found = perplexities(marked.filter("id is not null"), likelihoods(marked))
+    scored = stored(marked.select("id", "lang", "judge").join(found, "id", "left"), "perplexities")
+    judges = scored.filter("judge")
+    limits = judges.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("own"))
+    overall = judges.agg(F.percentile_approx("perplexity", quantile, 10_000).alias("p")).first()["p"]
+    limit = F.coalesce("own", F.lit(overall).cast("double"))
     return scored.join(small_side(limits), "lang", "left").select(
         F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", limit.alias("threshold"),
         F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("good"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -228,13 +229,54 @@ def test_best_pieces_have_the_highest_score():
         assert sum(score[i] for i in ids) == pytest.approx(sum(score[i] for i in pieces.best_pieces(text, known)))
 
 
-def test_likelihoods_sum_to_one_after_a_context(spark):
-    """With every byte seen after a context, the discounted and interpolated chances add up."""
-    text = "".join(a + b for a in "ab" for b in "ab") * 30 + "abbabaab" * 7
-    rows = spark.createDataFrame([(1, text, True)], "doc_id long, text string, trusted boolean")
-    chances = quality.likelihoods(rows).withColumn("context", F.shiftright("gram", 8))
-    totals = chances.groupBy("context").agg(F.sum(F.exp("log_p")).alias("total"), F.count("*").alias("n")).collect()
-    assert all(0.3 < r.total <= 1.0000001 for r in totals)
+def plain_kneser_ney(trusted: list[list[str]], rated: list[list[str]], order: int = 3) -> list[float]:
+    """Perplexities of ``rated`` texts under the model, stated with counters."""
+    runs = lambda text, n: [tuple(text[i : i + n]) for i in range(len(text) - n + 1)]
+    counts = {order: Counter(g for text in trusted for g in runs(text, order))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    vocabulary = len({g[-1] for text in trusted + rated for g in runs(text, order)})
+    off = {}
+    for n, table in counts.items():
+        times = Counter(table.values())
+        share = times[1] / (times[1] + 2 * times[2]) if times[1] else 0.5
+        guess = [t - (t + 1) * share * times[t + 1] / times[t] if times[t] else t / 2 for t in (1, 2, 3)]
+        off[n] = [0.0] + [min(max(g, 0.05), t - 0.05) for t, g in zip((1, 2, 3), guess, strict=True)]
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 1 / vocabulary
+        n = len(gram)
+        after = [c for g, c in counts[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        own, spare = counts[n][gram], sum(off[n][min(c, 3)] for c in after)
+        return (own - off[n][min(own, 3)] + spare * chance(gram[1:])) / sum(after)
+
+    return [float(np.exp(-np.mean([np.log(chance(g)) for g in runs(text, order)]))) for text in rated]
+
+
+def test_perplexities_match_a_plain_model(spark):
+    rng = np.random.default_rng(8)
+    vocabulary = [f"w{k}" for k in range(12)]
+    texts = [[vocabulary[min(int(k), 11)] for k in rng.exponential(2.5, 40)] for _ in range(12)]
+    rows = [(k, " ".join(text), k < 8) for k, text in enumerate(texts)]
+    frame = spark.createDataFrame([*rows, rows[9], (20, "too short", False), (21, None, True)], "id long, text string, trusted boolean")
+    found = {r.id: r.perplexity for r in quality.perplexities(frame, quality.likelihoods(frame)).collect()}
+    assert set(found) == set(range(12))
+    assert [found[k] for k in range(12)] == pytest.approx(plain_kneser_ney(texts[:8], texts), rel=1e-5)
+
+
+def test_senseless_word_order_scores_worse_than_prose(spark):
+    """Made-up sentences of one grammar, and the same words shuffled."""
+    rng = np.random.default_rng(9)
+    slots = ["the", ["old", "small", "green", "quiet"], ["house", "river", "garden", "street"], ["borders", "faces", "hides"], "a", ["park", "school", "station"], "."]
+    prose = [[w if isinstance(w, str) else str(rng.choice(w)) for _ in range(8) for w in slots] for _ in range(60)]
+    mixed = [list(rng.permutation(text)) for text in prose[40:]]
+    rows = [(k, " ".join(text), k < 40) for k, text in enumerate(prose + mixed)]
+    frame = spark.createDataFrame(rows, "id long, text string, trusted boolean")
+    found = {r.id: r.perplexity for r in quality.perplexities(frame, quality.likelihoods(frame)).collect()}
+    assert all(found[k + 20] > 2 * found[k] for k in range(40, 60))
 
 
 def test_quality_tells_noise_from_prose(spark, sf001):
