@@ -80,11 +80,10 @@ def pois_in_area_boxes(pois: DataFrame, areas: DataFrame, radius_km: float = BOX
     """(area, element) pairs with the element's point inside the area's box.
 
     Copies of an element (same type and id) count once; overlapping boxes give an element
-    several areas.
+    several areas. Copies go after the box test, so elements outside every box are never shuffled.
     """
-    elements = _point(pois.dropDuplicates(["osm_type", "osm_id"]))
-    pairs = box_join(area_boxes(areas, radius_km), elements)
-    return pairs.select(
+    pairs = box_join(area_boxes(areas, radius_km), _point(pois))
+    return pairs.dropDuplicates(["area_code", "osm_type", "osm_id"]).select(
         "area_code", "area_ord", "osm_type", "osm_id", F.col("p_lat").alias("lat"), F.col("p_lng").alias("lng")
     )
 
@@ -99,9 +98,10 @@ def refresh_amenities(
 
     Within that area a node comes before a way with the same id. The choice is a
     ``min_by`` aggregate keyed by (osm_id, category), combined map-side, so a dense area
-    does not concentrate rows in one task.
+    does not concentrate rows in one task. Copies of an element fall together in the same
+    aggregate.
     """
-    elements = _point(pois.dropDuplicates(["osm_type", "osm_id"])).withColumns(
+    elements = _point(pois).withColumns(
         {
             "name": F.coalesce(F.expr("try_element_at(tags, 'name')"), F.lit("")),
             "brand": F.coalesce(F.expr("try_element_at(tags, 'brand')"), F.lit("")),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.operators.sales import REFRESH_SALES_SQL
 from arealens.functions import (
     lenient_double,
     lenient_timestamp,
@@ -14,6 +13,8 @@ from arealens.functions import (
     postcode_district,
     strip_ws,
 )
+from arealens.operators.medians import value_stats
+from arealens.operators.sales import REFRESH_SALES_SQL
 
 CERTIFICATE_COLUMNS = [
     "postcode", "address1", "address2", "local_authority", "current_energy_rating",
@@ -49,14 +50,9 @@ def clean_certificates(raw: DataFrame, keep_key: bool = False) -> DataFrame:
 
 def floor_area_stats(certs: DataFrame) -> DataFrame:
     """Exact median, mean and count of parsed floor areas per district."""
-    return (
-        certs.where(F.col("postcode_district").isNotNull())
-        .groupBy("postcode_district")
-        .agg(
-            F.median("total_floor_area").alias("median_m2"),
-            F.avg("total_floor_area").alias("mean_m2"),
-            F.count("total_floor_area").alias("n_records"),
-        )
+    placed = certs.where(F.col("postcode_district").isNotNull())
+    return value_stats(placed, ["postcode_district"], "total_floor_area").select(
+        "postcode_district", F.col("median").alias("median_m2"), F.col("mean").alias("mean_m2"), F.col("n").alias("n_records")
     )
 
 
@@ -104,10 +100,11 @@ def price_per_square_metre(sales: DataFrame, certs: DataFrame) -> DataFrame:
     matched = sold.join(best, ["pc", "addr"]).select(
         "postcode_district", (F.col("price") / F.col("floor_area")).alias("ppm")
     )
-    return matched.groupBy("postcode_district").agg(
-        F.count("*").alias("matched_sales"),
-        F.median("ppm").alias("median_ppm"),
-        F.avg("ppm").alias("mean_ppm"),
+    return value_stats(matched, ["postcode_district"], "ppm").select(
+        "postcode_district",
+        F.col("n_rows").alias("matched_sales"),
+        F.col("median").alias("median_ppm"),
+        F.col("mean").alias("mean_ppm"),
     )
 
 

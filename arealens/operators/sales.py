@@ -19,6 +19,7 @@ from arealens.functions import (
     strip_ws,
     year_month,
 )
+from arealens.operators.medians import value_stats
 
 SALES_COLUMNS = [
     "transaction_id", "price", "date", "postcode", "property_type", "old_new", "duration",
@@ -73,10 +74,8 @@ def refresh_sales(raw: DataFrame, areas: DataFrame) -> DataFrame:
 
 def _price_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     """Exact interpolated median, mean and count of non-null prices per group."""
-    return df.groupBy(*keys).agg(
-        F.median("price").alias("median_price"),
-        F.avg("price").alias("mean_price"),
-        F.count("price").alias("transactions"),
+    return value_stats(df, keys, "price").select(
+        *keys, F.col("median").alias("median_price"), F.col("mean").alias("mean_price"), F.col("n").alias("transactions")
     )
 
 
@@ -160,15 +159,14 @@ def homes_in_budget(
 ) -> DataFrame:
     """Per district and year, how many priced sales lie in a budget (ends included) and are of a wanted type."""
     fits = F.col("price").between(low, high) & F.coalesce(F.col("property_type").isin(*property_types), F.lit(False))
-    return (
-        sales.where(F.col("price").isNotNull() & F.col("year").isNotNull() & F.col("postcode_district").isNotNull())
-        .groupBy("postcode_district", "year")
-        .agg(
-            F.count("*").alias("sales"),
-            F.count_if(fits).alias("matches"),
-            (F.count_if(fits) / F.count("*")).alias("match_share"),
-            F.median(F.when(fits, F.col("price"))).alias("median_price"),
-        )
+    priced = sales.where(F.col("price").isNotNull() & F.col("year").isNotNull() & F.col("postcode_district").isNotNull())
+    keys = ["postcode_district", "year"]
+    return value_stats(priced.select(*keys, F.when(fits, F.col("price")).alias("fitting")), keys, "fitting").select(
+        *keys,
+        F.col("n_rows").alias("sales"),
+        F.col("n").alias("matches"),
+        (F.col("n") / F.col("n_rows")).alias("match_share"),
+        F.col("median").alias("median_price"),
     )
 
 
