@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arealens.functions import lenient_double, round_half_even
@@ -235,6 +235,47 @@ def weight_scenarios(dim_scores: DataFrame, weights: DataFrame) -> DataFrame:
     return ranked.join(ids, "_w").select("scenario_id", "area_code", "composite_score", "rank")
 
 
+# Weightings that one task ranks all areas under.
+WEIGHTINGS_A_TASK = 128
+
+
+def all_weightings(spark: SparkSession, parts: int) -> DataFrame:
+    """Every way to share ``parts`` equal parts of weight among the dimensions, one column each."""
+    table = spark.range(1).select(F.lit(parts).alias("left"))
+    for d in DIMENSIONS[:-1]:
+        shared = table.select("*", F.explode(F.sequence(F.lit(0), F.col("left"))).alias(d))
+        table = shared.withColumn("left", F.col("left") - F.col(d))
+    return table.withColumnRenamed("left", DIMENSIONS[-1])
+
+
+def rank_ranges(dim_scores: DataFrame, step: float = 0.1) -> DataFrame:
+    """Best, worst and mean rank of every area over all weightings in multiples of ``step`` that sum to one.
+
+    Scores have one decimal and weights are whole parts, so composites are whole numbers: ties are
+    true ties, rounded half to even like all composites. Every area is ranked under every weighting, which
+    makes the pairs part of the question. The weightings are dealt over tasks and the listed areas sent to each;
+    ranking and summing then need no pair to move.
+    """
+    parts = round(1 / step) if step > 0 else 0
+    if parts < 1 or not math.isclose(parts * step, 1):
+        raise ValueError(f"step must divide 1 evenly, got {step}")
+    name = sum((F.col(d).cast("long") * (parts + 1) ** k for k, d in enumerate(DIMENSIONS[1:], 1)), F.col(DIMENSIONS[0]).cast("long"))
+    tasks = math.ceil(math.comb(parts + len(DIMENSIONS) - 1, parts) / WEIGHTINGS_A_TASK)
+    weightings = all_weightings(dim_scores.sparkSession, parts).withColumn("weighting", name).repartition(tasks, "weighting")
+    tenths = dim_scores.select("area_code", "area_ord", *[F.rint(F.col(f"{d}_score") * 10).cast("long").alias(f"_{d}") for d in DIMENSIONS])
+    total = sum((F.col(f"_{d}") * F.col(d) for d in DIMENSIONS[1:]), F.col(f"_{DIMENSIONS[0]}") * F.col(DIMENSIONS[0]))
+    pairs = weightings.crossJoin(F.broadcast(tenths)).select("weighting", "area_code", "area_ord", total.alias("total"))
+    whole, rest = F.expr(f"total div {parts}"), F.col("total") % parts
+    up = (rest * 2 > parts) | ((rest * 2 == parts) & (whole % 2 == 1))
+    ranked = rank_areas(pairs.withColumn("composite_score", whole + up.cast("long")), partition=["weighting"])
+    return ranked.groupBy("area_code").agg(
+        F.min("rank").alias("best_rank"),
+        F.max("rank").alias("worst_rank"),
+        F.avg("rank").alias("mean_rank"),
+        F.count_if(F.col("rank") == 1).alias("times_first"),
+    )
+
+
 # DuckDB statement stating what the score table holds, built from the statements of the
 # per-area figures.
 

@@ -167,6 +167,11 @@ def weight_scenarios(
     return ops.weight_scenarios(dims, ops.scenario_weights(scenarios, normalise))
 
 
+def rank_ranges(spark: SparkSession, root: str, step: float = 0.1) -> DataFrame:
+    """How far each area's rank moves over all weightings of the seven dimensions."""
+    return ops.rank_ranges(ops.dimension_scores(area_features(spark, root)), step)
+
+
 def dashboard_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Leading areas overall and for value, schools, safety and transport."""
     return rep.dashboard_leaders(score_areas(spark, root))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+from fractions import Fraction
 
 import pytest
 from compare import assert_same
@@ -181,3 +183,32 @@ def test_weighted_comparison_ranks_over_all_areas(spark, sf0001):
 def test_text_that_is_no_number_keeps_the_default_weight(spark, text):
     parsed = spark.createDataFrame([(text,)], "w string").select(ops.parse_weight(F.col("w"), 0.2).alias("w")).first().w
     assert parsed == 0.2 and plans.user_weights({"noise": text}) == ops.DEFAULT_WEIGHTS
+
+
+def test_rank_ranges_match_every_weighting(spark):
+    """Scores that are made up to tie often, ranked under each weighting with exact fractions."""
+    scores = {
+        "A": (62.5, 50.0, 10.0, 0.0, 100.0, 50.0, 33.3), "B": (62.4, 50.2, 10.0, 0.0, 100.0, 50.0, 33.3),
+        "C": (0.0, 100.0, 50.0, 50.0, 0.0, 12.5, 99.9), "D": (0.0, 100.0, 50.0, 50.0, 0.0, 12.5, 99.9),
+        "E": (45.1, 45.3, 45.5, 45.7, 45.9, 45.2, 45.4),
+    }
+    rows = [(code, k, *values) for k, (code, values) in enumerate(scores.items())]
+    dims = ", ".join(f"{d}_score double" for d in ops.DIMENSIONS)
+    found = ops.rank_ranges(spark.createDataFrame(rows, f"area_code string, area_ord int, {dims}"), 0.25).collect()
+    ranks = {code: [] for code in scores}
+    for weights in itertools.product(range(5), repeat=7):
+        if sum(weights) == 4:
+            composite = {c: round(sum(Fraction(str(s)) * w for s, w in zip(v, weights, strict=True)) / 4, 1) for c, v in scores.items()}
+            for rank, code in enumerate(sorted(scores, key=lambda c: (-composite[c], c)), 1):
+                ranks[code].append(rank)
+    assert len(found) == len(scores) and sum(r.times_first for r in found) == 210
+    for r in found:
+        own = ranks[r.area_code]
+        assert (r.best_rank, r.worst_rank, r.times_first) == (min(own), max(own), own.count(1))
+        assert r.mean_rank == pytest.approx(sum(own) / len(own))
+
+
+@pytest.mark.parametrize("step", [0.3, 0.0, -0.5, 2.0])
+def test_rank_ranges_need_an_even_step(spark, step):
+    with pytest.raises(ValueError):
+        ops.rank_ranges(spark.createDataFrame([], "area_code string"), step)
