@@ -79,6 +79,12 @@ def test_encoded_texts_come_back(spark, corpus):
     assert STAGES["encoding"](spark, docs.limit(0), corpus).isEmpty()
 
 
+def test_encoding_runs_one_python_worker_a_task(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    plan = queries.encoded_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def expected_hits(text: str | None, items: dict[str, str | None]) -> tuple:
     said, hit, names = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(FOLD)), set(), set()
     for name, item in items.items():
