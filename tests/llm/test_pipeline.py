@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from arealens.llm import decontamination, lines, queries, repeats, toxicity
+from arealens.llm import decontamination, lines, pieces, queries, repeats, toxicity
 
 STAGES = dict(corpus_pipeline.STAGES)
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -85,6 +86,31 @@ def test_encoding_runs_one_python_worker_a_task(spark, corpus):
     assert plan.count("MapInArrow") == 1
 
 
+def test_a_text_travels_once_to_python(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    model = toxicity.fit(pa.array(["", ""]), np.array([True, False]))
+    for out in (toxicity.score(docs, model), decontamination.benchmark_hits(docs, docs.limit(0), item_col="doc_id"), pieces.encode(docs)):
+        plan = out._jdf.queryExecution().analyzed().toString()
+        sent = re.search(r"MapInArrow \w+\(([^)]*)\)", plan)[1]
+        assert "row#" in sent and "text#" not in sent
+
+
+def test_texts_of_other_kinds_are_read_as_strings(spark):
+    docs = spark.createDataFrame([(1, prose(20, 1)), (2, None)], "doc_id long, text string").withColumn("text", F.col("text").cast("binary"))
+    item = spark.createDataFrame([("b", prose(20, 1))], "item_id string, text string")
+    assert {r.n_hit for r in decontamination.benchmark_hits(docs, item).collect()} == {20, 0}
+    assert {r.row.doc_id: r.ids is None for r in pieces.encode(docs).collect()} == {1: False, 2: True}
+
+
+def test_arrays_for_a_batch_of_texts_stay_small():
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(2000)), "text": [prose(300, n % 50) for n in range(2000)]})
+    tracemalloc.start()
+    found = sum(b.num_rows for b in repeats._anchorer(400, 192)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found and peak < 64 << 20
+
+
 def expected_hits(text: str | None, items: dict[str, str | None]) -> tuple:
     said, hit, names = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(FOLD)), set(), set()
     for name, item in items.items():
