apply_sales_changes: shuffle each sale record once

Symptom: Merging sale files by transaction shuffled far more data than the job reads.
Evidence: On 0.04 GB of input the merge wrote and read 351 MB of shuffle. Every row carried its record and, beside it, a sort key with the same values again as text.
Fix: The record is now its own sort key, in the same order as before, so the merge takes the smallest record per transaction.
Effect: at 1 GB of input CPU 690 -> 642 s, shuffle 3.48 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2700 -> 2586 s, shuffle 21.01 -> 12.97 GB, spill 8.99 -> 8.99 GB, read 6.01 -> 6.01 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 738 -> 629 s, shuffle 3.47 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.00 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -249,21 +249,24 @@ def decide_changes(cleaned: DataFrame) -> DataFrame:
     """The deciding record per transaction id, deletions kept as tombstones.
 
     The latest file decides; within one file D beats C beats A; remaining ties go to the
-    smallest price and then the smallest other columns as text. One aggregate, so the
-    shuffle carries at most one partial winner per id and map task.
+    smallest price and then the smallest other columns as text. The record is its own sort key,
+    so the shuffle carries each value once, for at most one partial winner per id and map task.
+    The date travels as text because that is how it is compared.
     """
-    other = [c for c in SALES_COLUMNS if c not in ("transaction_id", "price")]
-    key = F.struct(
-        (-file_order(F.col("file_name"))).alias("f"),
-        (-_status_rank()).alias("s"),
-        F.col("price").alias("p"),
-        *[F.col(c).cast("string").alias(f"k_{c}") for c in other],
+    other = [c for c in SALES_COLUMNS if c not in ("transaction_id", "price", "date")]
+    record = F.struct(
+        (-file_order(F.col("file_name"))).alias("file_rank"),
+        (-_status_rank()).alias("status_rank"),
+        "price",
+        F.col("date").cast("string").alias("date"),
+        *other,
     )
-    row = F.struct(*[F.col(c) for c in SALES_COLUMNS])
     return (
         cleaned.groupBy("transaction_id")
-        .agg(F.min_by(row, key).alias("r"))
-        .select("r.*")
+        .agg(F.min(record).alias("r"))
+        .select("transaction_id", "r.*")
+        .withColumn("date", F.col("date").cast("timestamp_ntz"))
+        .select(*SALES_COLUMNS)
     )
 
 

@@ -111,6 +111,34 @@ def test_changes_latest_file_and_status_decide(spark):
     assert live == got
 
 
+def test_changes_shuffle_one_record_per_row(spark):
+    plan = ops.apply_sales_changes(_raw(spark, [{}]))._jdf.queryExecution().executedPlan().initialPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert plan.output().size() == 2, "the transaction id and its record, without a second copy as sort key"
+
+
+def test_changes_settle_ties_by_the_smallest_text_and_count_repeats_once(spark):
+    # Made-up records: dates are compared as text, so a year of five digits ("+12020") comes first, and a missing value before any.
+    rows = [
+        {"transaction_id": "T-1", "price": "5", "date": "2020-01-01 00:00"},
+        {"transaction_id": "T-1", "price": "5", "date": "12020-01-01 00:00"},
+        {"transaction_id": "T-2", "price": "5", "date": "2020-01-02 10:30", "street": "B"},
+        {"transaction_id": "T-2", "price": "5", "date": "2020-01-02 10:30", "street": "A"},
+        {"transaction_id": "T-2", "price": "5", "date": "2020-01-02 10:30", "street": "A"},
+        {"transaction_id": "T-3", "price": "5", "date": "2020-01-03 00:00"},
+        {"transaction_id": "T-3", "price": None, "date": "2020-01-03 00:00"},
+        {"transaction_id": None, "price": "7", "date": "no date"},
+        {"transaction_id": None, "price": "6", "date": "no date"},
+    ]
+    sales = ops.apply_sales_changes(_raw(spark, rows))
+    got = {r[0]: tuple(r)[1:] for r in sales.select("transaction_id", "price", F.col("date").cast("string"), "street", "year").collect()}
+    assert sales.count() == 4
+    assert got["T-1"][1] == "+12020-01-01 00:00:00" and got["T-1"][3] == 12020
+    assert got["T-2"][1:3] == ("2020-01-02 10:30:00", "A")
+    assert got["T-3"][0] is None and got[None][:2] == (6, None)
+
+
 def test_listing_labels(spark):
     recent = spark.createDataFrame(
         [(1, dt.datetime(2024, 3, 1), 1234500, "A1 1AA", "F", "12", "MILL LANE", "T", "A1"),
