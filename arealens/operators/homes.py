home_values: merge the sales once for index and values

Symptom: Valuing homes shuffled far more data than it reads.
Evidence: On 0.04 GB of input it wrote and read 883 MB of shuffle. The price index and the values each merged all landed sales again, and the choice of a home's last sale sent its date twice.
Fix: The merged sales are stored once, with only the columns both steps use, and a home's last sale is chosen by the record itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 792 s, shuffle 8.89 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.39 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4438 -> 3335 s, shuffle 53.66 -> 23.70 GB, spill 20.97 -> 10.49 GB, read 4.61 -> 8.38 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 897 -> 801 s, shuffle 8.88 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.39 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -22,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOME = ["home_postcode", "home_address"]
 
+# What the index and the values of homes need of a sale.
+SALE_COLUMNS = ["transaction_id", "date", "year", "price", "county", "postcode", "saon", "paon", "street"]
+
 
 def _homes(rows: DataFrame, address: Column) -> DataFrame:
     """Add the home of each row; rows without a postcode or address are left out."""
@@ -130,7 +133,7 @@ def home_values(sales: DataFrame, index: DataFrame) -> DataFrame:
     last = (
         _priced(sales)
         .groupBy(*HOME)
-        .agg(F.max_by(F.struct("county", "date", "price", "year"), F.struct("date", "transaction_id")).alias("sale"))
+        .agg(F.max(F.struct("date", "transaction_id", "county", "price", "year")).alias("sale"))
         .select(*HOME, "sale.*")
     )
     latest = index.groupBy("county").agg(F.max("year").alias("value_year"), F.max_by("price_index", "year").alias("now"))

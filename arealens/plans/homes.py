@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arealens.operators import certificates as cert_ops
 from arealens.operators import homes as ops
 from arealens.operators import sales as sales_ops
-from arealens.session import materialise
+from arealens.plans.refresh import write_table
+from arealens.session import fresh_folder, materialise
 from arealens.sources import read_table
 
 
@@ -27,5 +28,9 @@ def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_values(spark: SparkSession, root: str) -> DataFrame:
-    """The current value of every home ever sold, by its county's repeat-sales index."""
-    return ops.home_values(_sales(spark, root), materialise(repeat_sales_index(spark, root)))
+    """The current value of every home ever sold, by its county's repeat-sales index.
+
+    Index and values both need all sales, so the merged sales are stored once with the columns they use.
+    """
+    sales = write_table(_sales(spark, root).select(*ops.SALE_COLUMNS), fresh_folder(spark, "home-values"), "sales")
+    return ops.home_values(sales, materialise(ops.repeat_sales_index(sales)))

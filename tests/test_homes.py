@@ -14,6 +14,7 @@ from arealens.operators import homes as ops
 from arealens.operators import price_index as index_ops
 from arealens.operators import sales as sales_ops
 from arealens.plans import homes, price_index
+from arealens.schemas import PRICE_PAID, field_names
 from arealens.sources import read_table
 
 
@@ -95,3 +96,22 @@ def test_values_follow_the_index_of_the_county(spark):
         ("A11AC", "FLAT 1, 3 HIGH STREET"): (90, None, None),
         ("A11AD", "4 HIGH STREET"): (80, 2018, pytest.approx(60.0)),
     }
+
+
+def test_values_merge_the_landed_sales_once(spark, scratch):
+    # Made-up records: a home sold twice, one record of it repeated, and sales without postcode, street, date or price.
+    sold = {"transaction_id": "1", "price": "100", "date": "2015-02-01 00:00", "postcode": "A1 1AA", "paon": "1", "street": "High Street",
+            "county": "north", "record_status": "A", "file_name": "pp-complete.csv"}
+    later = sold | {"transaction_id": "2", "price": "200", "date": "2017-02-01 00:00"}
+    lacking = [sold | {"transaction_id": c, c: None} for c in ("postcode", "street", "date", "price")]
+    rows = [tuple(r.get(c) for c in field_names(PRICE_PAID)) for r in (sold, later, later, *lacking)]
+    landed = spark.createDataFrame(rows, PRICE_PAID)
+    landed.write.parquet(f"{scratch}/some/price_paid.parquet")
+    landed.limit(0).write.parquet(f"{scratch}/none/price_paid.parquet")
+    values = homes.home_values(spark, f"{scratch}/some")
+    assert [(r.home_postcode, r.home_address, r.last_price, r.value_year, r.current_value) for r in values.collect()] == [
+        ("A11AA", "1 HIGH STREET", 200, 2017, 200.0)
+    ]
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(home_postcode" in plan and "hashpartitioning(transaction_id" not in plan
+    assert homes.home_values(spark, f"{scratch}/none").isEmpty()
