@@ -43,26 +43,25 @@ def home_register(sales: DataFrame, certificates: DataFrame) -> DataFrame:
 
     Both sources are reduced in one aggregate over their union, so a home known from one only needs no
     outer join, and repeated certificates (by ``lmk_key``) count once. The latest sale has the latest date,
-    then the largest transaction id; certificates likewise by lodgement date and key.
+    then the largest transaction id; certificates likewise by lodgement date and key. Each record starts
+    with what it is chosen by, so the shuffle needs no sort key beside it.
     """
     sold = sold_homes(sales).select(
         *HOME,
-        F.struct("date", "transaction_id").alias("sale_key"),
-        F.struct("date", "price").alias("sale"),
+        F.struct("date", "transaction_id", "price").alias("sale"),
     )
     certified = _homes(certificates.dropDuplicates(["lmk_key"]), F.col("address1")).select(
         *HOME,
-        F.struct("lodgement_date", "lmk_key").alias("certificate_key"),
-        F.struct("current_energy_rating", "total_floor_area").alias("certificate"),
+        F.struct("lodgement_date", "lmk_key", "current_energy_rating", "total_floor_area").alias("certificate"),
     )
     return (
         sold.unionByName(certified, allowMissingColumns=True)
         .groupBy(*HOME)
         .agg(
-            F.count("sale_key").alias("sales"),
-            F.max_by("sale", "sale_key").alias("sale"),
-            F.count("certificate_key").alias("certificates"),
-            F.max_by("certificate", "certificate_key").alias("certificate"),
+            F.count("sale").alias("sales"),
+            F.max("sale").alias("sale"),
+            F.count("certificate").alias("certificates"),
+            F.max("certificate").alias("certificate"),
         )
         .select(
             *HOME,

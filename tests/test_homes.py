@@ -37,6 +37,30 @@ def test_register_keeps_homes_known_from_one_source(spark, sf001):
     assert register.where("sales = 0 and last_price is not null or certificates = 0 and floor_area is not null").isEmpty()
 
 
+def test_register_takes_the_latest_records_and_shuffles_each_once(spark):
+    # Made-up records: equal dates, a missing date, a repeated certificate, and rows without an address.
+    sales = spark.createDataFrame(
+        [("1", 10, "2020-01-01", "A1 1AA", "1"), ("2", 20, "2020-01-01", "a11aa", "1"), ("3", 30, None, "A1 1AA", "1"),
+         ("4", None, None, "A1 1AB", "2"), ("5", 50, "2020-01-01", None, "1"), ("6", 60, "2020-01-01", "A1 1AA", None)],
+        "transaction_id string, price bigint, date string, postcode string, paon string",
+    ).withColumns({"date": F.col("date").cast("timestamp_ntz"), "street": F.lit("High Street"), "saon": F.lit(None).cast("string")})
+    certificates = spark.createDataFrame(
+        [("a", "2019-01-01", "A1 1AA", "1 High Street", "B", 70.0), ("b", "2019-01-01", "A1 1AA", "1 high street", None, 80.0),
+         ("b", "2019-01-01", "A1 1AA", "1 high street", None, 80.0), ("c", None, "A1 1AC", "3 High Street", "C", None),
+         ("d", "2019-01-01", "A1 1AA", None, "D", 90.0)],
+        "lmk_key string, lodgement_date string, postcode string, address1 string, current_energy_rating string, total_floor_area double",
+    ).withColumn("lodgement_date", F.col("lodgement_date").cast("timestamp_ntz"))
+    register = ops.home_register(sales, certificates)
+    got = {r.home_postcode: (r.sales, str(r.last_sale)[:10], r.last_price, r.certificates, r.energy_rating, r.floor_area) for r in register.collect()}
+    assert got == {
+        "A11AA": (3, "2020-01-01", 20, 2, None, 80.0), "A11AB": (1, "None", None, 0, None, None), "A11AC": (0, "None", None, 1, "C", None)
+    }
+    plan = ops.home_register(sales, certificates)._jdf.queryExecution().executedPlan().initialPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert plan.output().size() == 6, "the home, and a count and one record for either source"
+
+
 def fitted_levels(pairs: list[tuple]) -> dict[int, float]:
     """Index per year by a plain least-squares solve over single pairs (before, after, log ratio)."""
     base = min(y for p in pairs for y in p[:2])
